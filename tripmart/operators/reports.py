@@ -15,11 +15,13 @@ from tripmart.operators.ids import add_consecutive_id
 from tripmart.operators.timeparts import (folder_month, folder_year, hours_between, iso_weekday,
                                           minutes_between, month_text)
 
-_ONE = F.lit(1)
+
+def _one():
+    return F.lit(1)
 
 
 def _trips():
-    return F.count(_ONE).alias("trips")
+    return F.count(_one()).alias("trips")
 
 
 def trips_by_pickup_zone_month(silver: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def lower_median_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
     median row.  No key's values are ever gathered into one task.
     """
     numbered = add_consecutive_id(df.select(key, value), [key, value], "__pos")
-    bounds = numbered.groupBy(key).agg(F.min("__pos").alias("__first"), F.count(_ONE).alias("__n"))
+    bounds = numbered.groupBy(key).agg(F.min("__pos").alias("__first"), F.count(_one()).alias("__n"))
     target = bounds.select(key, (F.col("__first") + F.ceil(F.col("__n") / 2) - 1).alias("__pos"))
     return numbered.join(target, [key, "__pos"]).select(key, F.col(value).alias("median"))
 
@@ -108,7 +110,7 @@ def layout_month_comparison(silver: DataFrame) -> DataFrame:
     pt = F.col("payment_type")
     return (silver.groupBy(folder_year("file_name").alias("layout"), folder_month("file_name").alias("file_month"))
             .agg(_trips(), F.avg("fare_amount").alias("mean_fare"), F.avg("tip_amount").alias("mean_tip"),
-                 F.count(F.when(pt == 1, _ONE)).alias("__credit"), F.count(pt).alias("__coded"))
+                 F.count(F.when(pt == 1, _one())).alias("__credit"), F.count(pt).alias("__coded"))
             .withColumn("credit_share", F.when(F.col("__coded") > 0, F.col("__credit") / F.col("__coded")))
             .drop("__credit", "__coded"))
 
@@ -159,7 +161,7 @@ def approx_distinct_zone_pairs_daily(silver: DataFrame, rsd: float = 0.01) -> Da
 def sampled_revenue_estimate(sample: DataFrame, fraction: float) -> DataFrame:
     """Monthly revenue scaled up from a sample drawn with probability ``fraction``."""
     return (sample.groupBy(month_text("pickup_datetime").alias("month"))
-            .agg(F.count(_ONE).alias("sampled_trips"),
+            .agg(F.count(_one()).alias("sampled_trips"),
                  (F.coalesce(F.sum("total_amount"), F.lit(0.0)) / fraction).alias("revenue_estimate")))
 
 

@@ -23,8 +23,12 @@ def _fragment(name: str) -> str:
 def load(name: str) -> str:
     """The SQL of query ``name`` with its shared fragments spliced in."""
     sql = (_HERE / f"{name}.sql").read_text()
-    for frag in sorted(p.stem for p in (_HERE / "fragments").glob("*.sql")):
-        sql = sql.replace("{" + frag + "}", _fragment(frag))
+    frags = {p.stem: _fragment(p.stem) for p in (_HERE / "fragments").glob("*.sql")}
+    before = None
+    while before != sql:
+        before = sql
+        for frag, text in frags.items():
+            sql = sql.replace("{" + frag + "}", text)
     return sql
 
 

@@ -1,37 +1,15 @@
--- Brute-force zone of every 2010 and 2014 pickup and drop-off point: an
--- east-pointing ray is tested against every edge of every zone (no index),
--- a point on an edge is outside, and the lowest feature_pos wins.
+-- Zone of every 2010 and 2014 pickup and drop-off point by brute force.
 WITH
-{zone_edges}
+{zone_winner}
 trips AS (
   SELECT 2010 AS layout, source_file, pickup_datetime, pickup_longitude, pickup_latitude,
          dropoff_longitude, dropoff_latitude FROM trips_2010
   UNION ALL
   SELECT 2014, source_file, pickup_datetime, pickup_longitude, pickup_latitude,
-         dropoff_longitude, dropoff_latitude FROM trips_2014),
-pts AS (
-  SELECT DISTINCT pickup_longitude AS px, pickup_latitude AS py FROM trips
-  WHERE pickup_longitude IS NOT NULL AND pickup_latitude IS NOT NULL
-  UNION
-  SELECT DISTINCT dropoff_longitude, dropoff_latitude FROM trips
-  WHERE dropoff_longitude IS NOT NULL AND dropoff_latitude IS NOT NULL),
-crossing AS (
-  SELECT p.px, p.py, e.feature_pos, e.location_id,
-         ((e.x2 - e.x1) * (p.py - e.y1) - (e.y2 - e.y1) * (p.px - e.x1)) AS cr,
-         e.x1, e.y1, e.x2, e.y2
-  FROM pts p JOIN zone_edges e
-    ON least(e.y1, e.y2) <= p.py AND greatest(e.y1, e.y2) >= p.py),
-per_feature AS (
-  SELECT px, py, feature_pos, location_id,
-         sum(CASE WHEN ((y1 > py) <> (y2 > py)) AND ((cr > 0) = (y2 > y1)) THEN 1 ELSE 0 END) AS n,
-         bool_or(cr = 0 AND px BETWEEN least(x1, x2) AND greatest(x1, x2)) AS on_edge
-  FROM crossing GROUP BY ALL),
-winner AS (
-  SELECT px, py, arg_min(location_id, feature_pos) AS location_id
-  FROM per_feature WHERE n % 2 = 1 AND NOT on_edge GROUP BY ALL)
+         dropoff_longitude, dropoff_latitude FROM trips_2014)
 SELECT t.layout, t.source_file, t.pickup_datetime, t.pickup_longitude, t.pickup_latitude,
        t.dropoff_longitude, t.dropoff_latitude,
        pw.location_id AS pickup_location_id, dw.location_id AS dropoff_location_id
 FROM trips t
-LEFT JOIN winner pw ON pw.px = t.pickup_longitude AND pw.py = t.pickup_latitude
-LEFT JOIN winner dw ON dw.px = t.dropoff_longitude AND dw.py = t.dropoff_latitude
+LEFT JOIN zone_winner pw ON pw.px = t.pickup_longitude AND pw.py = t.pickup_latitude
+LEFT JOIN zone_winner dw ON dw.px = t.dropoff_longitude AND dw.py = t.dropoff_latitude
