@@ -22,7 +22,11 @@ def _fragment(name: str) -> str:
 
 def load(name: str) -> str:
     """The SQL of query ``name`` with its shared fragments spliced in."""
-    sql = (_HERE / f"{name}.sql").read_text()
+    return splice((_HERE / f"{name}.sql").read_text())
+
+
+def splice(sql: str) -> str:
+    """``sql`` with every ``{fragment}`` replaced by its definition."""
     frags = {p.stem: _fragment(p.stem) for p in (_HERE / "fragments").glob("*.sql")}
     before = None
     while before != sql:
