@@ -63,10 +63,19 @@ def select_columns(df: DataFrame, names) -> DataFrame:
 
 
 def valid_amounts(total: Column = None, distance: Column = None) -> Column:
-    """Silver's validity rule: total above 0 and distance above 0 (NULL fails)."""
+    """Silver's validity rule: total above 0 and distance above 0.
+
+    NULL amounts make the predicate NULL, which ``where`` drops; kept as two
+    plain comparisons so both reach the Parquet scan as pushed filters.
+    """
     total = F.col("total_amount") if total is None else total
     distance = F.col("trip_distance") if distance is None else distance
-    return F.coalesce((total > 0) & (distance > 0), F.lit(False))
+    return (total > 0) & (distance > 0)
+
+
+def invalid_amounts(total: Column = None, distance: Column = None) -> Column:
+    """True exactly where ``valid_amounts`` keeps no row (NULL counts as invalid)."""
+    return ~F.coalesce(valid_amounts(total, distance), F.lit(False))
 
 
 def filter_positive_total(df: DataFrame) -> DataFrame:
