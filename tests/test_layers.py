@@ -166,3 +166,12 @@ def test_incremental_load_is_idempotent(spark, small, tmp_dir):
     assert first > 0 and again == 0
     back = layers.read_silver(spark, silver)
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_star_report_same_with_and_without_keyed_dimensions(spark, small):
+    from tripmart.operators import star
+    silver = layers.silver_of_folder(spark, small)
+    fact = star.fact_trips(silver)
+    direct = star.star_report(fact)
+    joined = star.star_report(fact, star.dim_vendor_keyed(silver), star.dim_payment_keyed(silver))
+    assert direct.exceptAll(joined).count() == 0 and joined.exceptAll(direct).count() == 0

@@ -76,22 +76,24 @@ def star_report(fact: DataFrame, dim_vendor: DataFrame | None = None,
     """Trips, fares and tips by pickup year, vendor name and payment label.
 
     The fact is aggregated by code first (partial aggregation before the
-    shuffle), so the joins to the keyed dimensions run on a few hundred
-    rows, not on the trips.  Without dimensions given, they are built from
-    the codes of that aggregate, which are exactly the fact's codes.  Codes
-    sharing a label are then merged; NULL is a group like any other.
+    shuffle), so only a few hundred rows remain.  Given keyed dimensions,
+    those rows are joined to them; without, each code is labelled by the
+    code book the keyed dimensions are built from, which gives the same
+    labels with no join.  Codes sharing a label are then merged; NULL is a
+    group like any other.
     """
     by_code = (fact.groupBy(F.year("pickup_datetime").alias("year"), "vendor_id", "payment_type")
                .agg(F.count(F.lit(1)).alias("trips"),
                     F.sum("fare_amount").alias("fare_sum"),
                     F.sum("tip_amount").alias("tip_sum")))
     if dim_vendor is None:
-        dim_vendor = dim_vendor_keyed(by_code)
+        labelled = by_code.withColumn("vendor", codes.label_vendor("vendor_id"))
+    else:
+        labelled = by_code.join(dim_vendor, "vendor_id", "left")
     if dim_payment is None:
-        dim_payment = dim_payment_keyed(by_code)
-    labelled = (by_code
-                .join(dim_vendor, "vendor_id", "left")
-                .join(dim_payment, "payment_type", "left"))
+        labelled = labelled.withColumn("payment_label", codes.label_payment("payment_type"))
+    else:
+        labelled = labelled.join(dim_payment, "payment_type", "left")
     return (labelled.groupBy("year", "vendor", "payment_label")
             .agg(F.sum("trips").alias("trips"), F.sum("fare_sum").alias("fare_sum"),
                  F.sum("tip_sum").alias("tip_sum")))
