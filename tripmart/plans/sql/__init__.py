@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""DuckDB SQL stating what several queries return.
 
 Each ``<name>.sql`` file computes the result of the query of that name over
 the input tables registered as views (``trips_2010``, ``trips_2014``,
@@ -37,5 +37,5 @@ def splice(sql: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Every query name with reference SQL, mapped to that SQL."""
+    """Every query name with DuckDB SQL, mapped to that SQL."""
     return {p.stem: load(p.stem) for p in sorted(_HERE.glob("*.sql"))}
