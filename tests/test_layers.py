@@ -175,3 +175,28 @@ def test_star_report_same_with_and_without_keyed_dimensions(spark, small):
     direct = star.star_report(fact)
     joined = star.star_report(fact, star.dim_vendor_keyed(silver), star.dim_payment_keyed(silver))
     assert direct.exceptAll(joined).count() == 0 and joined.exceptAll(direct).count() == 0
+
+
+def test_streamed_hourly_counts_survive_restart(spark, small, tmp_dir):
+    raw = layers.raw_trips(spark, small, 2019)
+    src = f"{tmp_dir}/arriving"
+    first, second = raw.randomSplit([1.0, 1.0], seed=9)
+    first.write.mode("append").parquet(src)
+    schema = streams.feed_stream_schema(2019)
+    sink, ck = f"{tmp_dir}/hourly", f"{tmp_dir}/ck"
+
+    def run():
+        stream = ingest.read_feed_stream(spark, src, schema, max_files_per_trigger=1)
+        ingest.run_until_done(ingest.stream_hourly_zone_counts(stream, sink, ck))
+    run()
+    second.write.mode("append").parquet(src)
+    run()
+    run()
+    got = ingest.latest_complete_batch(spark, sink)
+    want = (raw.where(F.col("tpep_pickup_datetime").isNotNull())
+            .groupBy(F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz").alias("window_start"),
+                     "PULocationID")
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_sum")))
+    assert got.count() == want.count()
+    assert got.select("window_start", "PULocationID", "trips").exceptAll(
+        want.select("window_start", "PULocationID", "trips")).count() == 0

@@ -94,9 +94,15 @@ def add_file_name(df: DataFrame, source: str | None = None) -> DataFrame:
 
 
 def add_created_on(df: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Add ``created_on``: ``run_ts`` when given, else the query's start time."""
-    value = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
-    return df.withColumn("created_on", value)
+    """Add ``created_on``: ``run_ts`` when given, else the query's start time.
+
+    ``run_ts`` is a wall-clock time read in the session time zone, whatever
+    the time zone of the Python process.
+    """
+    if run_ts is None:
+        return df.withColumn("created_on", F.current_timestamp())
+    text = run_ts.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return df.withColumn("created_on", F.to_timestamp(F.lit(text), "yyyy-MM-dd HH:mm:ss.SSSSSS"))
 
 
 def union_feeds(dfs) -> DataFrame:
