@@ -200,3 +200,20 @@ def test_streamed_hourly_counts_survive_restart(spark, small, tmp_dir):
     assert got.count() == want.count()
     assert got.select("window_start", "PULocationID", "trips").exceptAll(
         want.select("window_start", "PULocationID", "trips")).count() == 0
+
+
+def test_incremental_load_replaces_a_half_written_file(spark, small, tmp_dir):
+    rows = layers.silver_of_folder(spark, small)
+    silver, log = f"{tmp_dir}/silver", f"{tmp_dir}/log"
+    early = rows.where(F.col("file_name") < "yellow_tripdata_2014")
+    incremental.load_new_files(spark, early, silver, log)
+    # A stopped run: later files logged pending, half of one file's rows appended.
+    later = rows.select("file_name").distinct().join(early.select("file_name").distinct(), "file_name", "left_anti")
+    incremental.log_files(later, "pending", "stopped", log)
+    victim = later.agg(F.min("file_name")).first()[0]
+    rows.where(F.col("file_name") == victim).limit(3).write.mode("append") \
+        .partitionBy("pickup_location_id").parquet(silver)
+    incremental.load_new_files(spark, rows, silver, log)
+    back = layers.read_silver(spark, silver)
+    assert back.count() == rows.count()
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0

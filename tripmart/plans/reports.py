@@ -38,54 +38,67 @@ def fact_with_zone_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trips_by_pickup_zone_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, revenue and mean distance by pickup month and pickup zone."""
     return reports.trips_by_pickup_zone_month(silver_of_folder(spark, folder))
 
 
 def zone_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, fares and mean minutes for every pickup and drop-off zone pair."""
     return reports.zone_flow_matrix(silver_of_folder(spark, folder))
 
 
 def borough_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trips and revenue per pickup borough."""
     return reports.borough_daily_revenue(silver_of_folder(spark, folder), _locations(spark, folder))
 
 
 def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean fare by pickup year, ISO weekday and hour."""
     return reports.hourly_demand_profile(silver_of_folder(spark, folder))
 
 
 def tip_rate_by_payment_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Tips over fares by vendor and payment code, for trips with a positive fare."""
     return reports.tip_rate_by_payment_vendor(silver_of_folder(spark, folder))
 
 
 def airport_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly JFK and Newark rate trips with mean fare and distance."""
     return reports.airport_trips_by_month(silver_of_folder(spark, folder))
 
 
 def trip_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and exact lower-median speed by pickup hour over plausible trips."""
     return reports.trip_speed_by_hour(silver_of_folder(spark, folder))
 
 
 def top_pickup_zones_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest pickup zones of every month, ties to the lower id."""
     return reports.top_pickup_zones_per_month(silver_of_folder(spark, folder))
 
 
 def layout_month_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, mean fare and tip, and card share per layout year and file month."""
     return reports.layout_month_comparison(silver_of_folder(spark, folder))
 
 
 def rolling_daily_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trips per pickup borough with their trailing seven-day mean."""
     return reports.rolling_daily_trips(silver_of_folder(spark, folder), _locations(spark, folder))
 
 
 def zone_rank_in_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones ranked within their borough by trips, ties sharing a rank."""
     return reports.zone_rank_in_borough(silver_of_folder(spark, folder), _locations(spark, folder))
 
 
 def approx_fare_quantiles_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched median and 90th-percentile fare per pickup zone, exact trip counts."""
     return reports.approx_fare_quantiles_by_zone(silver_of_folder(spark, folder))
 
 
 def approx_distinct_zone_pairs_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched number of distinct zone pairs per day, exact trip counts."""
     return reports.approx_distinct_zone_pairs_daily(silver_of_folder(spark, folder))
 
 

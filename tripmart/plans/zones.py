@@ -137,3 +137,18 @@ def zone_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
         F.explode(F.slice("pu_hits", 2, 1 << 30)).alias("other"))
     return (multi.groupBy("first_location_id", F.col("other.location_id").alias("other_location_id"))
             .agg(F.sum("n").alias("trips")))
+
+
+def zone_index_stats(spark: SparkSession, folder: str, cell_sizes=(1 / 128, 1 / 256, 1 / 512, 1 / 1024)) -> DataFrame:
+    """Size of the zone grid index at several cell sizes, to choose the cell for a zone file.
+
+    One row per cell size: cells, candidate (cell, feature) entries, edge
+    entries and the estimated bytes broadcast to every executor.
+    """
+    zones_df = read_input(spark, folder, "zones")
+    rows = []
+    for size in cell_sizes:
+        idx = spatial.build_zone_index(zones_df, size)
+        rows.append((float(size), idx.cell_count, idx.candidate_count, idx.edge_count, idx.estimated_bytes))
+    return spark.createDataFrame(
+        rows, "cell_size double, cells bigint, candidates bigint, edges bigint, estimated_bytes bigint")
