@@ -217,3 +217,21 @@ def test_incremental_load_replaces_a_half_written_file(spark, small, tmp_dir):
     back = layers.read_silver(spark, silver)
     assert back.count() == rows.count()
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_hot_zone_is_split_across_write_tasks(spark, tmp_dir):
+    import os
+    # Made-up rows: zone 1 holds a third of them, the rest spread over 300 zones.
+    df = spark.range(60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise((F.col("id") % 300 + 2).cast("int")).alias("pickup_location_id"),
+        (F.col("id") * 1.5).alias("fare_amount"), F.col("id").cast("string").alias("file_name"))
+    silver = spark.createDataFrame([], SILVER_SCHEMA).unionByName(df, allowMissingColumns=True)
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        layers.write_silver(silver, f"{tmp_dir}/silver")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    hot = [f for f in os.listdir(f"{tmp_dir}/silver/pickup_location_id=1") if f.endswith(".parquet")]
+    assert len(hot) > 1
+    assert layers.read_silver(spark, f"{tmp_dir}/silver").count() == 60000
