@@ -7,7 +7,6 @@ costs a recomputation of one stage, not of the whole lineage.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +22,18 @@ def shared_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_shared_dir(spark: SparkSession) -> str:
-    """The shared folder; when the session names none (a local run), a new
-    temporary folder is made and set as the checkpoint folder."""
+    """The shared folder, set as the context's checkpoint folder.
+
+    When the session names no checkpoint folder, a ``_checkpoints`` folder
+    under the session's table warehouse (``spark.sql.warehouse.dir``) is
+    used: on a cluster that is the shared table storage every executor
+    reaches, never a folder local to one machine.
+    """
     d = shared_dir(spark)
-    if d:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(d)
-        return d
-    d = tempfile.mkdtemp(prefix="tripmart-")
-    spark.sparkContext.setCheckpointDir(d)
+    if not d:
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
     return d
 
 
