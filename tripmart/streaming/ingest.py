@@ -112,8 +112,12 @@ def stream_watermarked_counts(stream: DataFrame, path: str, checkpoint: str, lat
                               zone_col: str = "PULocationID") -> StreamingQuery:
     """Hourly zone counts emitted once per window after ``lateness``; later rows are dropped.
 
-    State is bounded: a window's state is dropped when the watermark passes
-    its end, and each window is written once, when final.
+    The watermark is the latest pickup seen minus ``lateness``.  A window is
+    written once, when the watermark passes its end, and its state is then
+    dropped, so state is bounded by the open windows.  As Spark does for every
+    stateful operator, a row is dropped when its time is at or before the
+    watermark of the micro-batch before its own; a row only one batch late
+    still counts if its window is still open.
     """
     ts = F.col(time_col).cast("timestamp")
     agg = (stream.where(F.col(time_col).isNotNull()).withColumn("__ts", ts)
