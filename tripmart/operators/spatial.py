@@ -255,15 +255,20 @@ def build_zone_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) ->
 
 def _probe(df: DataFrame, index: ZoneIndex, lon: str, lat: str, tag: str,
            max_broadcast_bytes: int) -> tuple[DataFrame, str]:
-    """Left-join each row's cell to the index; returns (joined, candidates column name)."""
+    """Left-join each row's cell to the index; returns (joined, candidates column name).
+
+    The index side carries the same column names in every probe, so the
+    pickup and drop-off probes of one query plan the same broadcast and
+    adaptive execution sends the index to the executors once.
+    """
     cx, cy = cell_of(F.col(lon), F.col(lat), index.cell_size)
-    kx, ky, cand = f"__{tag}_cx", f"__{tag}_cy", f"__{tag}_cand"
+    kx, ky = f"__{tag}_cx", f"__{tag}_cy"
+    ix, iy, cand = "__zone_cx", "__zone_cy", "__zone_cand"
     keyed = df.withColumns({kx: cx, ky: cy})
     right = index.for_join(max_broadcast_bytes).select(
-        F.col("cx").alias(kx + "_i"), F.col("cy").alias(ky + "_i"),
-        F.col("candidates").alias(cand))
-    joined = keyed.join(right, (F.col(kx) == F.col(kx + "_i")) & (F.col(ky) == F.col(ky + "_i")), "left")
-    return joined.drop(kx, ky, kx + "_i", ky + "_i"), cand
+        F.col("cx").alias(ix), F.col("cy").alias(iy), F.col("candidates").alias(cand))
+    joined = keyed.join(right, (F.col(kx) == F.col(ix)) & (F.col(ky) == F.col(iy)), "left")
+    return joined.drop(kx, ky, ix, iy), cand
 
 
 def assign_zone(df: DataFrame, index: ZoneIndex, lon: str, lat: str, out: str,
