@@ -91,6 +91,26 @@ def test_consecutive_ids_over_ties(spark):
     assert [r.v for r in out] == [None, 1, 1, 1, 2]
 
 
+def test_consecutive_ids_split_a_run_of_equal_rows(spark):
+    # Three rows in five share one key: the sort must not send them all to one task.
+    key = F.when(F.col("id") % 5 < 3, F.lit(0)).otherwise(F.col("id"))
+    df = spark.range(0, 100_000, 1, 8).select(key.alias("k"), (F.col("id") % 2).alias("v"))
+    df = df.withColumn("v", F.when(F.col("k") == 0, F.lit(0)).otherwise(F.col("v")))
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")  # keep the small test data in many tasks
+    try:
+        out = ids.add_consecutive_id(df, ["k", "v"], "pos")
+        hot = out.where("k = 0").groupBy(F.spark_partition_id().alias("p")).count().collect()
+        stats = out.agg(F.min("pos"), F.max("pos"), F.countDistinct("pos")).first()
+        block = out.where("k = 0").agg(F.min("pos"), F.max("pos")).first()
+    finally:
+        spark.conf.set(name, before)
+    assert len(hot) > 1 and max(r["count"] for r in hot) < 60_000
+    assert tuple(stats) == (0, 99_999, 100_000)
+    assert tuple(block) == (0, 59_999)
+
+
 def test_keyed_sample_does_not_depend_on_partitioning(spark, small):
     silver = layers.silver_of_folder(spark, small)
     a = sampling.keyed_trip_sample(silver.repartition(2), 0.3, "7")

@@ -26,11 +26,16 @@ def add_consecutive_id(df: DataFrame, order_by, name: str = "trip_id") -> DataFr
     """Ids 0..n-1 following ``order_by`` (ascending, NULLs first).
 
     Rows equal in every ordering column take consecutive ids in any order.
-    The sorted rows are checkpointed once so both passes see the same split.
+    A per-row tie-breaker ends the sort key, so the range partitioner can
+    split a run of equal rows (a hot key, or many duplicates) across tasks
+    instead of sending the whole run to one.  The sorted rows are
+    checkpointed once so both passes see the same split.
     """
     cols = [F.col(c).asc_nulls_first() for c in order_by]
     sorted_rows = materialize(
-        df.orderBy(*cols)
+        df.withColumn("__tie", F.monotonically_increasing_id())
+        .orderBy(*cols, F.col("__tie"))
+        .drop("__tie")
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mono", F.monotonically_increasing_id()))
     counts = sorted_rows.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
