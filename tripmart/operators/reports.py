@@ -97,6 +97,27 @@ def trip_speed_by_hour(silver: DataFrame) -> DataFrame:
     return stats.join(medians, "hour").select("hour", "trips", "mean_speed", "median_speed")
 
 
+def zone_pair_trip_minutes(silver: DataFrame) -> DataFrame:
+    """Trips, mean and exact lower-median minutes per (pickup zone, drop-off zone) pair.
+
+    Only trips with both zones known and a drop-off after the pickup count.
+    The median runs on the distributed sort of ``lower_median_by_key``, so a
+    pair holding a large share of all trips is still split across tasks.
+    """
+    minutes = F.timestamp_diff("SECOND", F.col("pickup_datetime"), F.col("dropoff_datetime")) / 60.0
+    timed = (silver.where(F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull()
+                          & F.col("pickup_datetime").isNotNull() & F.col("dropoff_datetime").isNotNull()
+                          & (F.col("dropoff_datetime") > F.col("pickup_datetime")))
+             .select(F.struct("pickup_location_id", "dropoff_location_id").alias("pair"),
+                     minutes.alias("minutes")))
+    stats = timed.groupBy("pair").agg(_trips(), F.avg("minutes").alias("mean_minutes"))
+    medians = lower_median_by_key(timed, "pair", "minutes").withColumnRenamed("median", "median_minutes")
+    return (stats.join(medians, "pair")
+            .select(F.col("pair.pickup_location_id").alias("pickup_location_id"),
+                    F.col("pair.dropoff_location_id").alias("dropoff_location_id"),
+                    "trips", "mean_minutes", "median_minutes"))
+
+
 def top_pickup_zones_per_month(silver: DataFrame, k: int = 10) -> DataFrame:
     counts = (silver.where(F.col("pickup_location_id").isNotNull() & F.col("pickup_datetime").isNotNull())
               .groupBy(month_text("pickup_datetime").alias("month"), "pickup_location_id")

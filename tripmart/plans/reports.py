@@ -72,6 +72,11 @@ def trip_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trip_speed_by_hour(silver_of_folder(spark, folder))
 
 
+def zone_pair_trip_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, mean and exact lower-median trip minutes per pickup and drop-off zone pair."""
+    return reports.zone_pair_trip_minutes(silver_of_folder(spark, folder))
+
+
 def top_pickup_zones_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """The ten busiest pickup zones of every month, ties to the lower id."""
     return reports.top_pickup_zones_per_month(silver_of_folder(spark, folder))
