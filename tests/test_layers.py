@@ -146,6 +146,16 @@ def test_validity_filter_reaches_the_scan(spark, small):
     assert "PushedFilters" in plan and "total_amount" in plan.split("PushedFilters")[1][:300]
 
 
+def test_zone_index_is_broadcast_once_per_silver_build(spark, small):
+    # Pickup and drop-off probes of the two coordinate layouts: four joins, one broadcast.
+    silver = layers.silver_of_folder(spark, small)
+    silver.collect()
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    final = plan.split("isFinalPlan=true")[1].split("+- == Initial Plan ==")[0]
+    assert final.count("ReusedExchange") == 3
+
+
 def test_partitioned_silver_keeps_null_zone_partition(spark, small, tmp_dir):
     silver = layers.silver_of_folder(spark, small)
     layers.write_silver(silver, f"{tmp_dir}/silver")
