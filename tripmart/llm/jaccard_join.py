@@ -17,7 +17,9 @@ of their union.  Candidates come from a prefix index:
   further, across those components.  Groups of copies thus cost one comparison
   per document, and no pair is left unchecked that could join two components.
 
-Documents with equal sets are collapsed to one before indexing.
+Pairs are first held against small bitmaps of both sets, which bound the size of
+their intersection from above, then against the whole sets.  Documents with
+equal sets are collapsed to one before indexing.
 """
 
 from __future__ import annotations
@@ -27,16 +29,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
 from tripmart.llm.hashing import mix, shingles
-from tripmart.llm.tables import stored, texts
+from tripmart.llm.tables import stored, texts, with_ids
 
 SKETCH_SLOTS = 1 << 20
 _BLOCKS = 64
 _LONG = 64  # sets above this size index single shingles only
+_MARK_BITS = 2048
 
 
 def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, str | None]]:
@@ -76,28 +79,41 @@ def count_sketch(docs: DataFrame, words: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(r.counts, dtype=np.uint32) for r in sorted(rows, key=lambda r: r.block)])
 
 
-def index_keys(tokens: np.ndarray, counts: np.ndarray, frequent: float, percent: int) -> np.ndarray:
-    """Index keys of one set: any two sets as similar as ``percent`` share a key."""
+def index_keys(tokens: np.ndarray, counts: np.ndarray, frequent: float, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index keys of one set: any two sets as similar as ``percent`` share a key.
+
+    The first array holds keys of rare shingles, each in at most ``frequent``
+    documents as the sketch never counts too few; the second holds the others.
+    """
     n = len(tokens)
     need = -(-percent * n // 100)
-    if n < 2 or need < 2:  # only an equal set can be similar enough
-        return np.empty(0, dtype=np.uint64)
+    none = np.empty(0, dtype=np.uint64)
+    if n < 2:  # only an equal set can be similar enough
+        return none, none
     seen = counts[(tokens % np.uint64(SKETCH_SLOTS)).astype(np.int64)]
     order = np.argsort(seen, kind="stable")
-    keys = []
+    rare, others = [none], [none]
     if n * 100 >= percent * (_LONG + 1):
-        keys.append(mix(tokens[order[:n - need + 1]] + np.uint64(1)))
+        prefix = order[:n - need + 1]
+        keys = mix(tokens[prefix] + np.uint64(1))
+        rare.append(keys[seen[prefix] <= frequent])
+        others.append(keys[seen[prefix] > frequent])
     if n <= _LONG:
         prefix = order[:n - need + 2]
-        rare = tokens[prefix[seen[prefix] <= frequent]]
+        rare.append(tokens[prefix[seen[prefix] <= frequent]])
         common = tokens[prefix[seen[prefix] > frequent]]
         first, second = np.triu_indices(len(common), 1)
-        keys += [rare, mix(common[first] * np.uint64(3) + mix(common[second]))]
-    return np.concatenate(keys)
+        others.append(mix(common[first] * np.uint64(3) + mix(common[second])))
+    return np.concatenate(rare), np.concatenate(others)
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays).view(np.int64)))
 
 
 def _index(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, same_set, keys)`` per document; equal sets have equal ``same_set``."""
+    """``(doc_id, n_shingles, same_set, rare, others, marks)`` per document: digest, index keys and bitmap of its set."""
     counts = count_sketch(docs, words)
     shared = docs.sparkSession.sparkContext.broadcast(counts)
     frequent = 4 * float(counts.mean()) + 32
@@ -105,20 +121,24 @@ def _index(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def build(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                ids, sizes, sets, keys = [], [], [], []
+                ids, sizes, sets, rare, others, marks = [], [], [], [], [], []
                 for i, text in _each_text([batch.slice(at, 256)]):
                     tokens = shingles(text, words)
                     ids.append(i)
                     sizes.append(len(tokens))
                     sets.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None)
-                    keys.append(index_keys(tokens, shared.value, frequent, percent).view(np.int64))
-                ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))
+                    for keys, found in zip((rare, others), index_keys(tokens, shared.value, frequent, percent)):
+                        keys.append(found)
+                    bits = np.zeros(_MARK_BITS, dtype=np.uint8)
+                    bits[((tokens >> np.uint64(20)) % np.uint64(_MARK_BITS)).astype(np.int64)] = 1
+                    marks.append(np.packbits(bits).view(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), lists],
-                    names=["doc_id", "n_shingles", "same_set", "keys"])
+                    [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
+                     _lists(rare), _lists(others), _lists(marks)],
+                    names=["doc_id", "n_shingles", "same_set", "rare", "others", "marks"])
 
-    return docs.mapInArrow(build, "doc_id long, n_shingles long, same_set binary, keys array<long>")
+    return docs.mapInArrow(build, "doc_id long, n_shingles long, same_set binary, rare array<long>, "
+                                  "others array<long>, marks array<long>")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -126,15 +146,46 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
     def build(batches):
         for i, text in _each_text(batches):
-            tokens = shingles(text, words).view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array([0, len(tokens)], pa.int32()), pa.array(tokens))
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int64()), lists], names=["doc_id", "tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int64()), _lists([shingles(text, words)])],
+                                             names=["doc_id", "tokens"])
 
     return docs.mapInArrow(build, "doc_id long, tokens array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _shared_keys(index: DataFrame) -> DataFrame:
+    """``(key, doc_id, n, hub)`` for keys of several documents; ``hub`` is the smallest of them.
+
+    Rare keys have few documents, so a window takes them in one shuffle.  Other
+    keys may belong to any share of all documents: their smallest document is
+    aggregated first and joined back, which splits across tasks.
+    """
+    rows = lambda keys: index.select("doc_id", F.col("n_shingles").alias("n"), F.explode(keys).alias("key"))
+    group = Window.partitionBy("key")
+    rare = (rows("rare").withColumn("hub", F.min("doc_id").over(group)).withColumn("last", F.max("doc_id").over(group)))
+    hubs = rows("others").groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+    others = rows("others").join(hubs.where("hub < last"), "key")
+    return rare.where("hub < last").unionByName(others).select("key", "doc_id", "n", "hub")
+
+
+def _possible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose bitmaps leave room for enough shared shingles.
+
+    Every bit set in one bitmap alone stands for a shingle that only that set holds.
+    """
+    of = lambda name: index.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                                   F.col("marks").alias(f"marks_{name}"))
+    alone = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))),
+                                     F.lit(0), lambda total, k: total + k)
+    both = F.least(F.col("n_a") - alone("marks_a", "marks_b"), F.col("n_b") - alone("marks_b", "marks_a"))
+    return (pairs.join(of("a"), "a").join(of("b"), "b")
+            .where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, index: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that are similar enough, by their whole sets."""
+    pairs = stored(_possible(pairs, index, percent), "possible-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(_sets(with_ids(docs, ids), words), "shingle-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
@@ -155,14 +206,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     index = stored(_index(docs, words, percent), "shingle-index")
     alike = index.where("n_shingles > 0 and doc_id is not null").groupBy("same_set").agg(F.min("doc_id").alias("first"))
     alike = stored(alike, "equal-sets")
-    postings = (index.join(alike.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-                .select("doc_id", F.col("n_shingles").alias("n"), F.explode("keys").alias("key")))
-    hubs = postings.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    postings = stored(postings.join(hubs.where("hub < last").drop("last"), "key"), "shared-keys")
+    distinct = index.drop("same_set", "marks").join(alike.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    postings = stored(_shared_keys(distinct), "shared-keys")
 
-    sets = stored(_sets(docs.join(postings.select("doc_id").distinct(), "doc_id", "left_semi"), words), "shingle-sets")
     stars = postings.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    near = components(_verified(stars, sets, percent))
+    near = components(_linked(stars, docs, index, words, percent))
 
     placed = (postings.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
@@ -175,7 +223,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .where("component != component_b and (component = main or doc_id < doc_id_b)")
               .where(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
               .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct())
-    links = near.select(F.col("component").alias("a"), F.col("node").alias("b")).union(_verified(across, sets, percent))
+    links = near.select(F.col("component").alias("a"), F.col("node").alias("b")).union(
+        _linked(across, docs, index, words, percent))
     reached = components(links).select(F.col("node").alias("first"), F.col("component"))
     named = alike.join(reached, "first", "left").select("same_set", F.coalesce("component", "first").alias("component"))
     return (index.select("doc_id", "n_shingles", "same_set").join(named, "same_set", "left")

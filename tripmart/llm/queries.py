@@ -6,13 +6,42 @@ Every function takes a session and the folder that holds the Parquet tables
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import jaccard_join
-from tripmart.llm.tables import table
+from tripmart.llm import jaccard_join, language_id, packing, secret_scan
+from tripmart.llm.tables import stored, table
 
 
 def document_similarity_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies of every document."""
     return jaccard_join.similar_documents(table(spark, folder, "documents"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in sequences of 1024 tokens, with a checksum of each piece's ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(table(spark, folder, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model of the documents that are not held out."""
+    docs = table(spark, folder, "documents")
+    languages, model = language_id.learn(docs.where(~language_id.held_out(docs.doc_id)))
+    return language_id.identify(docs, languages, model).select(
+        "doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, with a digest of all positions."""
+    docs = table(spark, folder, "documents")
+    ledger = stored(secret_scan.scan_unseen(docs), "secret-ledger")
+    found = secret_scan.findings(docs, ledger)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed, 256).alias("base_sha256"),
+                        listed.alias("spans"))

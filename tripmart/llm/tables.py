@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tripmart.storage import new_run_dir
 
+BROADCAST_IDS = 1_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the session's shared folder and read back.
@@ -32,3 +34,19 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def text_bytes(docs: DataFrame) -> int:
     """Bytes of all texts in ``(doc_id, text)`` rows; sizes the number of partitions."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose id is in the distinct ``ids``.
+
+    A list of at most ``BROADCAST_IDS`` ids, counted first, is sent to every
+    task, so that long texts are not shuffled; a longer one is joined by a shuffle.
+    """
+    ids = stored(ids, "ids")
+    few = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, id_col, "left_semi")
+
+
+def joined_small(left: DataFrame, right: DataFrame, on) -> DataFrame:
+    """Inner join that sends ``right`` to every task if it has at most ``BROADCAST_IDS`` rows, else shuffles both."""
+    return left.join(F.broadcast(right) if right.count() <= BROADCAST_IDS else right, on)
