@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
@@ -40,6 +40,7 @@ SKETCH_SLOTS = 1 << 20
 _BLOCKS = 64
 _LONG = 64  # sets above this size index single shingles only
 _MARK_BITS = 2048
+_BRIEF_BITS = 256
 
 
 def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, str | None]]:
@@ -79,19 +80,22 @@ def count_sketch(docs: DataFrame, words: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(r.counts, dtype=np.uint32) for r in sorted(rows, key=lambda r: r.block)])
 
 
-def index_keys(tokens: np.ndarray, counts: np.ndarray, frequent: float, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def index_keys(tokens: np.ndarray, counts: np.ndarray, frequent: float, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Index keys of one set: any two sets as similar as ``percent`` share a key.
 
     The first array holds keys of rare shingles, each in at most ``frequent``
     documents as the sketch never counts too few; the second holds the others.
+    The number ranks the last shingle of the plain prefix among all shingles.
     """
     n = len(tokens)
     need = -(-percent * n // 100)
     none = np.empty(0, dtype=np.uint64)
     if n < 2:  # only an equal set can be similar enough
-        return none, none
+        return none, none, 0
     seen = counts[(tokens % np.uint64(SKETCH_SLOTS)).astype(np.int64)]
     order = np.argsort(seen, kind="stable")
+    end = order[n - need]
+    last = int(seen[end]) << 31 | int(tokens[end]) >> 33
     rare, others = [none], [none]
     if n * 100 >= percent * (_LONG + 1):
         prefix = order[:n - need + 1]
@@ -104,7 +108,7 @@ def index_keys(tokens: np.ndarray, counts: np.ndarray, frequent: float, percent:
         common = tokens[prefix[seen[prefix] > frequent]]
         first, second = np.triu_indices(len(common), 1)
         others.append(mix(common[first] * np.uint64(3) + mix(common[second])))
-    return np.concatenate(rare), np.concatenate(others)
+    return np.concatenate(rare), np.concatenate(others), last
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -121,24 +125,27 @@ def _index(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def build(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                ids, sizes, sets, rare, others, marks = [], [], [], [], [], []
+                ids, sizes, sets, rare, others, lasts, marks, brief = [], [], [], [], [], [], [], []
                 for i, text in _each_text([batch.slice(at, 256)]):
                     tokens = shingles(text, words)
                     ids.append(i)
                     sizes.append(len(tokens))
                     sets.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None)
-                    for keys, found in zip((rare, others), index_keys(tokens, shared.value, frequent, percent)):
+                    for keys, found in zip((rare, others, lasts), index_keys(tokens, shared.value, frequent, percent)):
                         keys.append(found)
                     bits = np.zeros(_MARK_BITS, dtype=np.uint8)
                     bits[((tokens >> np.uint64(20)) % np.uint64(_MARK_BITS)).astype(np.int64)] = 1
                     marks.append(np.packbits(bits).view(np.uint64))
+                    folded = np.packbits(bits.reshape(-1, _BRIEF_BITS).any(axis=0)).view(np.int64).tolist()
+                    brief.append(folded if len(tokens) <= _BRIEF_BITS else None)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
-                     _lists(rare), _lists(others), _lists(marks)],
-                    names=["doc_id", "n_shingles", "same_set", "rare", "others", "marks"])
+                     _lists(rare), _lists(others), pa.array(lasts, pa.int64()), _lists(marks),
+                     pa.array(brief, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "same_set", "rare", "others", "last", "marks", "brief"])
 
     return docs.mapInArrow(build, "doc_id long, n_shingles long, same_set binary, rare array<long>, "
-                                  "others array<long>, marks array<long>")
+                                  "others array<long>, last long, marks array<long>, brief array<long>")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -153,32 +160,37 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _shared_keys(index: DataFrame) -> DataFrame:
-    """``(key, doc_id, n, hub)`` for keys of several documents; ``hub`` is the smallest of them.
+    """``(key, doc_id, n, last, hub)`` for keys of several documents; ``hub`` is the smallest of them.
 
     Rare keys have few documents, so a window takes them in one shuffle.  Other
     keys may belong to any share of all documents: their smallest document is
     aggregated first and joined back, which splits across tasks.
     """
-    rows = lambda keys: index.select("doc_id", F.col("n_shingles").alias("n"), F.explode(keys).alias("key"))
+    rows = lambda keys: index.select("doc_id", F.col("n_shingles").alias("n"), "last", F.explode(keys).alias("key"))
     group = Window.partitionBy("key")
-    rare = (rows("rare").withColumn("hub", F.min("doc_id").over(group)).withColumn("last", F.max("doc_id").over(group)))
-    hubs = rows("others").groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    others = rows("others").join(hubs.where("hub < last"), "key")
-    return rare.where("hub < last").unionByName(others).select("key", "doc_id", "n", "hub")
+    rare = (rows("rare").withColumn("hub", F.min("doc_id").over(group)).withColumn("top", F.max("doc_id").over(group)))
+    hubs = rows("others").groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("top"))
+    others = rows("others").join(hubs.where("hub < top"), "key")
+    return rare.where("hub < top").unionByName(others).select("key", "doc_id", "n", "last", "hub")
 
 
-def _possible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose bitmaps leave room for enough shared shingles.
+def _room(n: Column, marks: Column, n_b: Column, marks_b: Column, percent: int) -> Column:
+    """Whether two sets' bitmaps leave room for enough shared shingles.
 
     Every bit set in one bitmap alone stands for a shingle that only that set holds.
     """
-    of = lambda name: index.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                                   F.col("marks").alias(f"marks_{name}"))
     alone = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))),
                                      F.lit(0), lambda total, k: total + k)
-    both = F.least(F.col("n_a") - alone("marks_a", "marks_b"), F.col("n_b") - alone("marks_b", "marks_a"))
+    both = F.least(n - alone(marks, marks_b), n_b - alone(marks_b, marks))
+    return 100 * both >= percent * (n + n_b - both)
+
+
+def _possible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose bitmaps leave room for enough shared shingles."""
+    of = lambda name: index.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                                   F.col("marks").alias(f"marks_{name}"))
     return (pairs.join(of("a"), "a").join(of("b"), "b")
-            .where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
+            .where(_room(F.col("n_a"), F.col("marks_a"), F.col("n_b"), F.col("marks_b"), percent)).select("a", "b"))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, index: DataFrame, words: int, percent: int) -> DataFrame:
@@ -193,6 +205,35 @@ def _linked(pairs: DataFrame, docs: DataFrame, index: DataFrame, words: int, per
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
+def _across(postings: DataFrame, near: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that share a key and can still be similar enough.
+
+    Of two long documents, look at the one whose prefix ends first: what it
+    shares with the other one there is among its shared keys, and two similar
+    sets must share more of them the closer their sizes are.  Shorter
+    documents carry a small bitmap that rules pairs out.
+    """
+    held = postings.groupBy("doc_id").agg(F.count("*").alias("held"))
+    brief = index.select("doc_id", "brief").where("brief is not null").dropDuplicates(["doc_id"])
+    placed = (postings.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(held, "doc_id")
+              .join(brief, "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.max(F.when(F.expr("doc_id = hub"), F.col("component"))).alias("main"))
+             .where("low < high").select("key", "main"))
+    placed = stored(placed.join(mixed, "key").where("doc_id != hub"), "mixed-keys")
+    apart = placed.where("component != main").select(
+        "key", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "last", "held", "component", "brief")))
+    least = f"ceil({percent} * (n + n_b) / {100 + percent}) - ceil({percent} * {{n}} / 100) + 1"
+    enough = (f"n <= {_LONG} or n_b <= {_LONG} or (last <= last_b and held >= {least.format(n='n')})"
+              f" or (last_b <= last and held_b >= {least.format(n='n_b')})")
+    return (placed.join(apart, "key")
+            .where("component != component_b and (component = main or doc_id < doc_id_b)")
+            .where(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)").where(enough)
+            .where(F.coalesce(_room(F.col("n"), F.col("brief"), F.col("n_b"), F.col("brief_b"), percent), F.lit(True)))
+            .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct())
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                       percent: int = 75) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``, one row per row of ``docs``.
@@ -206,25 +247,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     index = stored(_index(docs, words, percent), "shingle-index")
     alike = index.where("n_shingles > 0 and doc_id is not null").groupBy("same_set").agg(F.min("doc_id").alias("first"))
     alike = stored(alike, "equal-sets")
-    distinct = index.drop("same_set", "marks").join(alike.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    distinct = index.drop("same_set", "marks", "brief").join(alike.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     postings = stored(_shared_keys(distinct), "shared-keys")
 
     stars = postings.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     near = components(_linked(stars, docs, index, words, percent))
 
-    placed = (postings.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.max(F.when(F.expr("doc_id = hub"), F.col("component"))).alias("main"))
-             .where("low < high").select("key", "main"))
-    placed = stored(placed.join(mixed, "key"), "mixed-keys")
-    apart = placed.where("component != main").select("key", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "component")))
-    across = (placed.where("doc_id != hub").join(apart, "key")
-              .where("component != component_b and (component = main or doc_id < doc_id_b)")
-              .where(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
-              .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct())
     links = near.select(F.col("component").alias("a"), F.col("node").alias("b")).union(
-        _linked(across, docs, index, words, percent))
+        _linked(_across(postings, near, index, percent), docs, index, words, percent))
     reached = components(links).select(F.col("node").alias("first"), F.col("component"))
     named = alike.join(reached, "first", "left").select("same_set", F.coalesce("component", "first").alias("component"))
     return (index.select("doc_id", "n_shingles", "same_set").join(named, "same_set", "left")

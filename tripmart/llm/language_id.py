@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.hashing import mix
@@ -54,14 +54,14 @@ def learn(labelled: DataFrame, label_col: str = "lang", text_col: str = "text",
           per_language: int = 2000) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of every trigram slot in each, ``SLOTS`` by languages.
 
-    At most ``per_language`` texts of a language are read, chosen by a hash of
-    their ids.  Rows without a label or text teach nothing.
+    About ``per_language`` texts of a language are read, or all if it has fewer;
+    a hash of their ids decides.  Rows without a label or text teach nothing.
     """
     rows = labelled.select(labelled[id_col].alias("id"), labelled[label_col].cast("string").alias("lang"),
                            labelled[text_col].cast("string").alias("text")).where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    rows = rows.join(F.broadcast(chosen.select("id", "lang")), ["id", "lang"], "left_semi").select("lang", "text")
+    sizes = rows.groupBy("lang").count()
+    rows = (rows.join(F.broadcast(sizes), "lang")
+            .where(F.pmod(F.xxhash64("id"), F.col("count")) < per_language).select("lang", "text"))
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}
