@@ -11,8 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import jaccard_join, language_id, packing, secret_scan
-from tripmart.llm.tables import stored, table
+from tripmart.llm import (
+    jaccard_join,
+    language_id,
+    lm_scoring,
+    packing,
+    piece_counts,
+    pieces,
+    repeated_passages,
+    secret_scan,
+    vector_dedup,
+    vector_search,
+)
+from tripmart.llm.tables import BROADCAST_IDS, stored, table
 
 
 def document_similarity_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +56,42 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed, 256).alias("base_sha256"),
                         listed.alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.95 or more."""
+    return vector_dedup.near_vectors(table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, vectors.vec_id % 20 == 0)
+
+
+def piece_model() -> str:
+    """Path of the SentencePiece model in the tokenizer folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document."""
+    return pieces.encode(table(spark, folder, "documents"), piece_model())
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of pieces of every document."""
+    return piece_counts.count_tokens(table(spark, folder, "documents"), piece_model())
+
+
+def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document reads like the labelled good ones than like the corpus."""
+    docs = table(spark, folder, "documents")
+    good = table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("is_good"))
+    docs = docs.join(F.broadcast(good) if good.count() <= BROADCAST_IDS else good, "doc_id", "left")
+    return lm_scoring.cross_entropy_difference(docs, docs.is_good)
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that several documents or places share."""
+    return repeated_passages.repeated_passages(table(spark, folder, "documents"))
