@@ -40,7 +40,8 @@ SKETCH_SLOTS = 1 << 20
 _BLOCKS = 64
 _LONG = 64  # sets above this size index single shingles only
 _MARK_BITS = 2048
-_BRIEF_BITS = 256
+_BRIEF_BITS = 1024
+_BRIEF = 256  # sets up to this size carry a smaller bitmap along with their keys
 
 
 def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, str | None]]:
@@ -137,7 +138,7 @@ def _index(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     bits[((tokens >> np.uint64(20)) % np.uint64(_MARK_BITS)).astype(np.int64)] = 1
                     marks.append(np.packbits(bits).view(np.uint64))
                     folded = np.packbits(bits.reshape(-1, _BRIEF_BITS).any(axis=0)).view(np.int64).tolist()
-                    brief.append(folded if len(tokens) <= _BRIEF_BITS else None)
+                    brief.append(folded if len(tokens) <= _BRIEF else None)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
                      _lists(rare), _lists(others), pa.array(lasts, pa.int64()), _lists(marks),
