@@ -206,8 +206,8 @@ def test_anomaly_scores_cover_plausible_trips(spark, data_root):
     from tripmart.operators import models
     silver = layers.silver_of_folder(spark, folder)
     scores = analytics.fare_anomaly_scores(spark, folder)
-    assert scores.count() == models.plausible_trips(silver).count()
-    assert scores.where(F.col("score").isNull() | (F.col("score") < 0)).count() == 0
+    assert scores.count() == silver.count() > models.plausible_trips(silver).count()
+    assert scores.where((F.col("score").isNull() != F.col("fare_amount").isNull()) | (F.col("score") < 0)).count() == 0
 
 
 def test_hotspots_partition_the_points(spark, data_root):

@@ -265,3 +265,29 @@ def test_hot_zone_is_split_across_write_tasks(spark, tmp_dir):
     hot = [f for f in os.listdir(f"{tmp_dir}/silver/pickup_location_id=1") if f.endswith(".parquet")]
     assert len(hot) > 1
     assert layers.read_silver(spark, f"{tmp_dir}/silver").count() == 60000
+
+
+def test_sample_ignores_the_load_time(spark, data_root):
+    import datetime as dt
+
+    from tripmart.operators.sampling import row_hash_sample
+    from tripmart.plans.layers import bronze_inputs
+    one, two = (row_hash_sample(bronze_inputs(spark, str(data_root / "sf0.001"), dt.datetime(2024, 1, day), (2014,))[2014], 0.2)
+                .drop("created_on").collect() for day in (1, 2))
+    assert one and sorted(map(str, one)) == sorted(map(str, two))
+
+
+def test_loads_add_to_a_built_silver_table_only_what_it_lacks(spark, data_root, tmp_dir):
+    """A load onto a full build adds nothing; a stream onto it keeps its rows."""
+    from tripmart.plans import incremental, layers, streams
+    from tripmart.streaming import ingest
+    folder = str(data_root / "sf0.001")
+    silver = layers.silver_of_folder(spark, folder, years=(2019,))
+    layers.write_silver(silver, f"{tmp_dir}/silver")
+    before = silver.count()
+    assert incremental.load_new_files(spark, silver, f"{tmp_dir}/silver", f"{tmp_dir}/log").count() == 0
+    assert layers.read_silver(spark, f"{tmp_dir}/silver").count() == before
+    for _ in range(2):  # the second run finds nothing new
+        ingest.run_until_done(ingest.stream_silver(streams._feed(spark, folder), 2019, f"{tmp_dir}/silver",
+                                                   f"{tmp_dir}/checkpoint", layers.DEFAULT_RUN_TS))
+    assert layers.read_silver(spark, f"{tmp_dir}/silver").count() == 2 * before

@@ -78,6 +78,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             cached = cached[-1:]
             if change < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_iter} steps")
     return ranks.select(F.col("node").alias("location_id"), "rank")
 
 
@@ -89,7 +91,7 @@ def shared_vertex_edges(vertices: DataFrame) -> DataFrame:
     return at.join(lowest, ["x", "y"]).where(F.col("node") != F.col("root")).select("node", "root").distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, component): the lowest node of each connected component.
 
     Min-label propagation over undirected links until no label changes.
@@ -97,7 +99,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 100
     und = materialize(links.select(F.col("node").alias("a"), F.col("root").alias("b"))
                       .union(links.select(F.col("root").alias("a"), F.col("node").alias("b"))).distinct())
     labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
+    while True:
         incoming = (und.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
                     .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl")))
         step = materialize(labels.join(incoming, "node", "left")

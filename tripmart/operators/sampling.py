@@ -39,13 +39,13 @@ def keyed_trip_sample(df: DataFrame, fraction: float = 0.1, seed: str = "0") ->
 
 
 def row_hash_sample(df: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
-    """Bernoulli sample where each row's draw is a 64-bit hash of all its values.
+    """Bernoulli sample where each row's draw is a 64-bit hash of its values, the load time aside.
 
-    Rows identical in every column are kept or dropped together; otherwise
+    Rows identical in those columns are kept or dropped together; otherwise
     the draws are independent.  The same seed gives the same rows whatever
     the partitioning.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns if c != "created_on"])
     u = (h.bitwiseAND(F.lit(_MASK_53)).cast("double")) / float(1 << 53)
     return df.where(u < F.lit(float(fraction)))
 

@@ -188,19 +188,19 @@ def _bronze_query(spark: SparkSession, folder: str, year: int, run_ts=DEFAULT_RU
     return read_bronze(spark, path, FEEDS[year])
 
 
-def bronze_2010(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_2010(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """2010 feed stored in bronze unchanged, plus file name and load time."""
-    return _bronze_query(spark, folder, 2010)
+    return _bronze_query(spark, folder, 2010, run_ts)
 
 
-def bronze_2014(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_2014(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """2014 feed stored in bronze, names trimmed, plus file name and load time."""
-    return _bronze_query(spark, folder, 2014)
+    return _bronze_query(spark, folder, 2014, run_ts)
 
 
-def bronze_2019(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_2019(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """2019 feed stored in bronze with VendorID renamed vendor_id."""
-    return _bronze_query(spark, folder, 2019)
+    return _bronze_query(spark, folder, 2019, run_ts)
 
 
 def silver_2010(spark: SparkSession, folder: str) -> DataFrame:

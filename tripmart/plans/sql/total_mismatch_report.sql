@@ -7,11 +7,11 @@ WITH t AS (
     NULL::DOUBLE AS c5, NULL::DOUBLE AS c6
   FROM trips_2010
   UNION ALL
-  SELECT 2014, source_file, pickup_datetime, total_amount, fare_amount,
+  SELECT 2014, source_file, pickup_datetime, total_amount, coalesce(fare_amount, 0.0),
     surcharge, mta_tax, tip_amount, tolls_amount, NULL, NULL
   FROM trips_2014
   UNION ALL
-  SELECT 2019, source_file, tpep_pickup_datetime, total_amount, fare_amount,
+  SELECT 2019, source_file, tpep_pickup_datetime, total_amount, coalesce(fare_amount, 0.0),
     extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge
   FROM trips_2019),
 s AS (

@@ -72,7 +72,25 @@ def stream_silver(stream: DataFrame, year: int, path: str, checkpoint: str,
     if feed.coordinates:
         raise ValueError("coordinate layouts need the zone join; load them in batch")
     silver = conform.conform_zoned_feed(bronze_frame(stream, feed, run_ts), feed)
-    return _file_sink(silver.select(*SILVER_COLUMNS), path, checkpoint, SILVER_PARTITION)
+    return (silver.select(*SILVER_COLUMNS).writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(_appender(path, f"{checkpoint.rstrip('/')}-appended")).trigger(availableNow=True).start())
+
+
+def _appender(path: str, marks: str):
+    """Append each batch to the silver table at ``path``, which may hold rows of other jobs.
+
+    Appended batches are marked under ``marks`` and skipped when replayed; only a
+    stop between an append and its mark repeats that one batch.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        from tripmart.plans.incremental import path_exists
+        from tripmart.plans.layers import append_to_silver
+        spark = batch.sparkSession
+        if path_exists(spark, marks) and not spark.read.schema("batch long").parquet(marks).where(F.col("batch") == batch_id).isEmpty():
+            return
+        append_to_silver(batch, path)
+        spark.range(batch_id, batch_id + 1).toDF("batch").write.mode("append").parquet(marks)
+    return write
 
 
 def _batch_writer(path: str, transform=None):
