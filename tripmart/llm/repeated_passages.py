@@ -104,6 +104,19 @@ def _neighbours(suffixes: DataFrame, order: list[str], least: int) -> DataFrame:
             .mapInArrow(compare, "doc_id long, first_word long, end_word long, later boolean"))
 
 
+def _occurring_again(suffixes: DataFrame) -> DataFrame:
+    """The rows of ``suffixes`` whose key other rows have too.
+
+    Keys with over a thousandth of all rows, of which there are fewer than a
+    thousand, go to every task, so that their rows are not shuffled.
+    """
+    again = stored(suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeated-keys")
+    busy = F.col("n") * 1000 > suffixes.count()
+    few = F.broadcast(again.where(busy).select("key"))
+    return (suffixes.join(few, "key", "left_anti").join(again.where(~busy), "key", "left_semi")
+            .union(suffixes.join(few, "key", "left_semi")))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50) -> DataFrame:
     """``(doc_id, repeats, removable)`` for every document with a passage of ``least`` words that occurs again.
 
@@ -115,8 +128,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     docs = texts(docs, id_col, text_col)
     suffixes = stored(_suffixes(docs, least), "suffixes")
-    again = suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    places = suffixes.join(again, "key").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    places = _occurring_again(suffixes).groupBy("doc_id").agg(F.collect_set("at").alias("places"))
     found = stored(_contexts(joined_small(docs, stored(places, "places"), "doc_id").select("doc_id", "text", "places"), least),
                    "contexts")
     matches = (_neighbours(found, ["key", "after", "before", "doc_id", "at"], least)
