@@ -8,12 +8,15 @@ one-row-per-zone location table afterwards, so the trips are never joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.ids import add_consecutive_id
-from tripmart.operators.timeparts import (folder_month, folder_year, hours_between, iso_weekday,
+from tripmart.operators.timeparts import (folder_month, folder_year, hour_start, hours_between, iso_weekday,
                                           minutes_between, month_text)
+from tripmart.storage import materialize
+
+_BROADCAST_KEYS = 100_000
 
 
 def _one():
@@ -104,7 +107,7 @@ def zone_pair_trip_minutes(silver: DataFrame) -> DataFrame:
     The median runs on the distributed sort of ``lower_median_by_key``, so a
     pair holding a large share of all trips is still split across tasks.
     """
-    minutes = F.timestamp_diff("SECOND", F.col("pickup_datetime"), F.col("dropoff_datetime")) / 60.0
+    minutes = minutes_between("pickup_datetime", "dropoff_datetime")
     timed = (silver.where(F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull()
                           & F.col("pickup_datetime").isNotNull() & F.col("dropoff_datetime").isNotNull()
                           & (F.col("dropoff_datetime") > F.col("pickup_datetime")))
@@ -196,3 +199,72 @@ def heavy_hitter_pairs(pair_counts: DataFrame, total: int, share: float = 0.002)
     """Pairs carrying at least ``share`` of ``total`` trips, with their counts."""
     return (pair_counts.where(F.col("trips") >= F.lit(share * total))
             .select("pickup_location_id", "dropoff_location_id", F.col("trips").alias("trips_estimate")))
+
+
+def vendor_hourly_utilisation(silver: DataFrame) -> DataFrame:
+    """Trips, hours with a pickup, and trips per such hour, by vendor and calendar day."""
+    hourly = (silver.where(F.col("pickup_datetime").isNotNull())
+              .groupBy("vendor_id", F.to_date("pickup_datetime").alias("pickup_date"), F.hour("pickup_datetime").alias("hour"))
+              .agg(_trips()))
+    return (hourly.groupBy("vendor_id", "pickup_date")
+            .agg(F.sum("trips").alias("trips"), F.count(_one()).alias("active_hours"))
+            .withColumn("trips_per_active_hour", F.col("trips") / F.col("active_hours")))
+
+
+def trips_in_progress_by_hour(silver: DataFrame) -> DataFrame:
+    """Trips started and the most trips in progress at once, per clock hour in which a trip starts.
+
+    A trip runs from its pickup up to, not including, its drop-off; trips
+    without both times in that order never run.  Changes are first summed by
+    instant, so an hour has few rows however many trips it holds.  Only the
+    table of hours, bounded by the calendar, is summed up in one task; the
+    instants of each hour then start from its result.
+    """
+    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    change = lambda at, by, started: F.struct(at.alias("at"), F.lit(by).alias("change"), F.lit(started).alias("started"))
+    changes = (silver.where(dropoff > pickup)
+               .select(F.inline(F.array(change(pickup, 1, 1), change(dropoff, -1, 0), change(hour_start(pickup), 0, 0))))
+               .groupBy("at").agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
+               .withColumn("hour_start", hour_start("at")))
+    changes = materialize(changes)
+    hours = changes.groupBy("hour_start").agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
+    before = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
+    opened = (hours.withColumn("running", F.coalesce(F.sum("change").over(before), F.lit(0)))
+              .where(F.col("started") > 0).select("hour_start", "running", "started"))
+    so_far = Window.partitionBy("hour_start").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = (changes.withColumn("more", F.sum("change").over(so_far))
+             .groupBy("hour_start").agg(F.max("more").alias("more")))
+    return opened.join(peaks, "hour_start").select("hour_start", "started", (F.col("running") + F.col("more")).alias("peak"))
+
+
+def fare_per_mile(silver: DataFrame) -> DataFrame:
+    """Trips with a fare and a positive distance, refunds included, with their fare per mile."""
+    return (silver.where(F.col("fare_amount").isNotNull() & (F.col("trip_distance") > 0))
+            .select("file_name", "rate_code", "pickup_datetime", "trip_distance", "fare_amount",
+                    (F.col("fare_amount") / F.col("trip_distance")).alias("fare_per_mile")))
+
+
+def with_quantile_fences(df: DataFrame, key: str, value: str, reach: float = 1.5) -> DataFrame:
+    """``df`` with ``lower_fence`` and ``upper_fence`` of its key (NULL is a key), from exact quartiles.
+
+    The quartiles are the values at positions ceil(n/4) and ceil(3n/4) of a
+    key's ascending values, found by numbering all rows in a distributed sort.
+    The fences lie ``reach`` times their distance outside them.
+    """
+    numbered = add_consecutive_id(df.select(key, value), [key, value], "__pos")
+    spans = numbered.groupBy(key).agg(F.min("__pos").alias("first"), F.count(_one()).alias("n"))
+    at = lambda quarters: F.col("first") + F.ceil(F.col("n") * quarters / 4) - 1
+    wanted = spans.select(F.inline(F.array(F.struct(F.lit(1).alias("quarters"), at(1).alias("__pos")),
+                                           F.struct(F.lit(3).alias("quarters"), at(3).alias("__pos")))))
+    value_at = lambda quarters: F.max(F.when(F.col("quarters") == quarters, F.col(value)))
+    spread = F.col("q3") - F.col("q1")
+    fences = materialize(numbered.join(wanted, "__pos").groupBy(F.col(key).alias("__key"))
+                         .agg(value_at(1).alias("q1"), value_at(3).alias("q3"))
+                         .select("__key", (F.col("q1") - reach * spread).alias("lower_fence"),
+                                 (F.col("q3") + reach * spread).alias("upper_fence")))
+    few = fences.count() <= _BROADCAST_KEYS
+    return df.join(F.broadcast(fences) if few else fences, F.col(key).eqNullSafe(F.col("__key"))).drop("__key")
+
+
+def outside_fences(value: str) -> Column:
+    return (F.col(value) < F.col("lower_fence")) | (F.col(value) > F.col("upper_fence"))

@@ -29,7 +29,7 @@ def trip_sample_key(seed: str, time_col: str = "pickup_datetime",
                     file_col: str = "file_name") -> Column:
     """``seed|yyyy-MM-dd HH:mm:ss|file_name``, NULL parts written as empty text."""
     return F.concat(F.lit(f"{seed}|"),
-                    F.coalesce(F.date_format(time_col, "yyyy-MM-dd HH:mm:ss"), F.lit("")),
+                    F.coalesce(F.substring(F.col(time_col).cast("string"), 1, 19), F.lit("")),
                     F.lit("|"), F.coalesce(F.col(file_col), F.lit("")))
 
 

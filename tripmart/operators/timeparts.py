@@ -41,11 +41,17 @@ def folder_month_start(path) -> Column:
 
 def minutes_between(start, end) -> Column:
     """(end - start) in minutes as a double; NULL if either is NULL."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end)) / 60.0
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / 60e6
 
 
 def hours_between(start, end) -> Column:
-    return F.timestamp_diff("SECOND", _col(start), _col(end)) / 3600.0
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / 3600e6
+
+
+def hour_start(ts) -> Column:
+    """The clock hour of a timestamp_ntz, whatever the session's time zone."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def iso_weekday(ts) -> Column:

@@ -179,6 +179,16 @@ def silver_of_folder(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS,
                         [FEEDS[y] for y in years], sample_fractions, seed)
 
 
+def unzoned_silver(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Silver rows of all feeds without their zone ids: no point is looked up, for jobs that need no zone."""
+    def no_zone(df, lon, lat, out):
+        return df.withColumn(out, F.lit(None).cast("int"))
+    parts = [conform.conform_coordinate_feed(rows, FEEDS[y], no_zone) if FEEDS[y].coordinates
+             else conform.conform_zoned_feed(rows, FEEDS[y])
+             for y, rows in bronze_inputs(spark, folder, run_ts).items()]
+    return conform.union_feeds(parts).drop("pickup_location_id", "dropoff_location_id")
+
+
 # ---------------------------------------------------------------------------
 # Named jobs over a folder
 
@@ -236,7 +246,8 @@ def build_silver_sampled(spark: SparkSession, folder: str, fraction: float = 0.0
 
 def _gold_query(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
-    table = GOLD_TABLES[name](silver_of_folder(spark, folder))
+    silver = silver_of_folder if name == "fact_trips" else unzoned_silver
+    table = GOLD_TABLES[name](silver(spark, folder))
     overwrite_table(table, path)
     return spark.read.schema(table.schema).parquet(path)
 
@@ -285,9 +296,8 @@ def deduplicate_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keyed_query(spark: SparkSession, folder: str, build, name: str) -> DataFrame:
-    silver = silver_of_folder(spark, folder)
     path = new_run_dir(spark, name)
-    table = build(silver)
+    table = build(unzoned_silver(spark, folder))
     overwrite_table(table, path)
     return spark.read.schema(table.schema).parquet(path)
 

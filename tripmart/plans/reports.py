@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import reports, sampling, star
-from tripmart.plans.layers import silver_of_folder
-from tripmart.sources.tables import read_input
+from tripmart.plans.layers import silver_of_folder, unzoned_silver
+from tripmart.sources.tables import overwrite_table, read_input
+from tripmart.storage import new_run_dir
 
 
 def _locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,8 +22,7 @@ def _locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_report(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, fares and tips by pickup year, vendor name and payment label."""
-    silver = silver_of_folder(spark, folder)
-    return star.star_report(star.fact_trips(silver)).select(
+    return star.star_report(unzoned_silver(spark, folder)).select(
         "year", "vendor", "payment_label", "trips", "fare_sum", "tip_sum")
 
 
@@ -54,22 +54,22 @@ def borough_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and mean fare by pickup year, ISO weekday and hour."""
-    return reports.hourly_demand_profile(silver_of_folder(spark, folder))
+    return reports.hourly_demand_profile(unzoned_silver(spark, folder))
 
 
 def tip_rate_by_payment_vendor(spark: SparkSession, folder: str) -> DataFrame:
     """Tips over fares by vendor and payment code, for trips with a positive fare."""
-    return reports.tip_rate_by_payment_vendor(silver_of_folder(spark, folder))
+    return reports.tip_rate_by_payment_vendor(unzoned_silver(spark, folder))
 
 
 def airport_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly JFK and Newark rate trips with mean fare and distance."""
-    return reports.airport_trips_by_month(silver_of_folder(spark, folder))
+    return reports.airport_trips_by_month(unzoned_silver(spark, folder))
 
 
 def trip_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and exact lower-median speed by pickup hour over plausible trips."""
-    return reports.trip_speed_by_hour(silver_of_folder(spark, folder))
+    return reports.trip_speed_by_hour(unzoned_silver(spark, folder))
 
 
 def zone_pair_trip_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +84,7 @@ def top_pickup_zones_per_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def layout_month_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, mean fare and tip, and card share per layout year and file month."""
-    return reports.layout_month_comparison(silver_of_folder(spark, folder))
+    return reports.layout_month_comparison(unzoned_silver(spark, folder))
 
 
 def rolling_daily_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,3 +123,27 @@ def sampled_revenue_estimate(spark: SparkSession, folder: str, fraction: float =
     """Monthly revenue estimated from a keyed 1% sample of all silver trips."""
     sample = sampling.keyed_trip_sample(silver_of_folder(spark, folder), fraction, seed)
     return reports.sampled_revenue_estimate(sample, fraction)
+
+
+def vendor_hourly_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Active hours and trips per active hour of every vendor and day, for fleet planning."""
+    return reports.vendor_hourly_utilisation(unzoned_silver(spark, folder))
+
+
+def trips_in_progress_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips started and the peak number in progress at once per hour, to size the fleet."""
+    return reports.trips_in_progress_by_hour(unzoned_silver(spark, folder))
+
+
+def fare_per_mile_outliers_by_rate_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose fare per mile lies outside their rate code's fences, to find faulty meters.
+
+    Rated and flagged trips per feed file are stored beside the outliers.
+    """
+    fenced = reports.with_quantile_fences(reports.fare_per_mile(unzoned_silver(spark, folder)), "rate_code", "fare_per_mile")
+    outside = reports.outside_fences("fare_per_mile")
+    outliers = fenced.where(outside)
+    root = new_run_dir(spark, "fare_per_mile_outliers")
+    overwrite_table(fenced.groupBy("file_name").agg(F.count("*").alias("rated"), F.count_if(outside).alias("flagged")), f"{root}/files")
+    overwrite_table(outliers, f"{root}/trips")
+    return spark.read.schema(outliers.schema).parquet(f"{root}/trips")
