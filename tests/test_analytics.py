@@ -213,4 +213,5 @@ def test_anomaly_scores_cover_plausible_trips(spark, data_root):
 def test_hotspots_partition_the_points(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = analytics.pickup_hotspot_clusters(spark, folder).collect()
-    assert len(rows) == 12 and sum(r.trips for r in rows) > 0
+    assert sorted(r.cluster for r in rows) == list(range(-1, 12))
+    assert sum(r.trips for r in rows) == sum(layers.raw_trips(spark, folder, y).count() for y in (2010, 2014))

@@ -23,7 +23,7 @@ from tripmart.streaming import ingest
 
 def _closed_windows_by_batch(trips, lateness_hours: int):
     """Hourly zone counts of the windows that end by the latest pickup minus the lateness."""
-    timed = trips.where(F.col("tpep_pickup_datetime").isNotNull()).withColumn(
+    timed = trips.where(F.col("tpep_pickup_datetime").isNotNull() & ingest.timely("tpep_pickup_datetime")).withColumn(
         "__ts", F.col("tpep_pickup_datetime").cast("timestamp"))
     watermark = timed.agg(F.max("__ts")).first()[0] - dt.timedelta(hours=lateness_hours)
     return (timed.groupBy(F.window("__ts", "1 hour").alias("w"), "PULocationID")
@@ -58,13 +58,14 @@ def test_late_rows_dropped_and_each_window_written_once(spark, tmp_dir):
 
     def trip(hh, mm, zone, fare):
         return {"tpep_pickup_datetime": day + dt.timedelta(hours=hh, minutes=mm),
-                "PULocationID": zone, "fare_amount": float(fare), "source_file": "made_up.csv"}
+                "PULocationID": zone, "fare_amount": float(fare), "source_file": "yellow_tripdata_2019-01/made_up.csv"}
 
     # Spark drops a row whose time is at or before the watermark of the batch
     # before its own, and writes a window once the current watermark passes its end.
     files = [
         # batch 0: watermark afterwards 12:30 - 2h = 10:30
-        [trip(10, 5, 7, 1), trip(10, 40, 7, 2), trip(11, 10, 8, 3), trip(12, 30, 7, 4)],
+        # (the trip 22 years ahead is set aside and does not move it)
+        [trip(10, 5, 7, 1), trip(10, 40, 7, 2), trip(11, 10, 8, 3), trip(12, 30, 7, 4), trip(24 * 365 * 22, 0, 7, 99)],
         # batch 1: nothing closes yet; watermark afterwards 14:20 - 2h = 12:20
         [trip(10, 50, 7, 6), trip(14, 20, 8, 7)],
         # batch 2: 09:50 is before 10:30 and dropped; 11:30 joins [11, 12);
@@ -92,6 +93,9 @@ def test_late_rows_dropped_and_each_window_written_once(spark, tmp_dir):
                    window(14, 8, 1, 7.0)], key=repr)
     assert got == want
 
+    ingest.run_until_done(ingest.stream_untimely_trips(stream, f"{tmp_dir}/untimely", f"{tmp_dir}/untimely-ckpt"))
+    assert [r.fare_amount for r in spark.read.parquet(f"{tmp_dir}/untimely").collect()] == [99.0]
+
 
 def test_fact_trips_query_is_silver_plus_a_unique_id(spark, data_root):
     folder = str(data_root / "sf0.001")

@@ -15,17 +15,22 @@ from pyspark.sql import functions as F
 from tripmart.storage import materialize
 
 
-def flow_edges(silver: DataFrame) -> DataFrame:
+def flow(silver: DataFrame) -> DataFrame:
+    """Trips per pickup and drop-off zone, missing ids included; stored, as nodes and edges both read it."""
+    return materialize(silver.groupBy("pickup_location_id", "dropoff_location_id").agg(F.count(F.lit(1)).alias("trips")))
+
+
+def flow_edges(flow: DataFrame) -> DataFrame:
     """(src, dst, w): trips per pickup and drop-off zone pair, both ids present."""
-    return (silver.where(F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull())
-            .groupBy(F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst"))
-            .agg(F.count(F.lit(1)).cast("double").alias("w")))
+    return (flow.where(F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull())
+            .select(F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst"),
+                    F.col("trips").cast("double").alias("w")))
 
 
-def flow_nodes(silver: DataFrame) -> DataFrame:
+def flow_nodes(flow: DataFrame) -> DataFrame:
     """Zone ids appearing as a pickup or a drop-off."""
-    pu = silver.select(F.col("pickup_location_id").alias("node"))
-    do = silver.select(F.col("dropoff_location_id").alias("node"))
+    pu = flow.select(F.col("pickup_location_id").alias("node"))
+    do = flow.select(F.col("dropoff_location_id").alias("node"))
     return pu.union(do).where(F.col("node").isNotNull()).distinct()
 
 

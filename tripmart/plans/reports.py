@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.operators import reports, sampling, star
 from tripmart.plans.layers import silver_of_folder, unzoned_silver
 from tripmart.sources.tables import overwrite_table, read_input
-from tripmart.storage import new_run_dir
+from tripmart.storage import materialize, new_run_dir
 
 
 def _locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +113,7 @@ def heavy_hitter_zone_pairs(spark: SparkSession, folder: str, share: float = 0.0
     The pair table is bounded by the square of the zone count, so exact
     per-pair counts are cheap; the counts reported are exact.
     """
-    pairs = reports.zone_pair_counts(silver_of_folder(spark, folder))
+    pairs = materialize(reports.zone_pair_counts(silver_of_folder(spark, folder)))
     total = pairs.agg(F.coalesce(F.sum("trips"), F.lit(0))).first()[0]
     return reports.heavy_hitter_pairs(pairs, int(total), share)
 

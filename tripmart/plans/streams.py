@@ -65,8 +65,13 @@ def stream_zone_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_late_trips_watermark(spark: SparkSession, folder: str, lateness: str = "2 hours") -> DataFrame:
-    """Final hourly zone counts, each window closed once the watermark passes it; late trips dropped."""
+    """Final hourly zone counts, each window closed once the watermark passes it; late trips dropped.
+
+    Trips with an impossible pickup time are stored beside the counts.
+    """
     root = new_run_dir(spark, "stream_watermark")
+    ingest.run_until_done(ingest.stream_untimely_trips(_feed(spark, folder), f"{root}/untimely",
+                                                       f"{root}/untimely-checkpoint"))
     ingest.run_until_done(ingest.stream_watermarked_counts(_feed(spark, folder), f"{root}/table",
                                                            f"{root}/checkpoint", lateness))
     return spark.read.parquet(f"{root}/table")

@@ -19,12 +19,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators import conform
+from tripmart.operators.timeparts import folder_month_start
 from tripmart.schemas import FEEDS, SILVER_COLUMNS, SILVER_PARTITION
 from tripmart.sources import landing
 
@@ -125,11 +126,28 @@ def latest_complete_batch(spark: SparkSession, path: str) -> DataFrame:
     return df.where(F.col(_BATCH) == last).drop(_BATCH)
 
 
+def timely(time_col: str, file_col: str = "source_file") -> Column:
+    """Whether a pickup is no later than a day after the month its file is named for.
+
+    A file cannot hold later trips, so such a time is an error and must not
+    move a watermark.  Files without a month in their name are trusted.
+    """
+    latest = F.date_add(F.add_months(folder_month_start(file_col).cast("date"), 1), 1)
+    return F.coalesce(F.col(time_col) < latest.cast("timestamp_ntz"), F.lit(True))
+
+
+def stream_untimely_trips(stream: DataFrame, path: str, checkpoint: str,
+                          time_col: str = "tpep_pickup_datetime") -> StreamingQuery:
+    """Store the trips that ``stream_watermarked_counts`` sets aside for their impossible pickup time."""
+    return _file_sink(stream.where(~timely(time_col)), path, checkpoint, None)
+
+
 def stream_watermarked_counts(stream: DataFrame, path: str, checkpoint: str, lateness: str = "2 hours",
                               time_col: str = "tpep_pickup_datetime",
                               zone_col: str = "PULocationID") -> StreamingQuery:
     """Hourly zone counts emitted once per window after ``lateness``; later rows are dropped.
 
+    Trips with a pickup after their file's month take no part (see ``timely``).
     The watermark is the latest pickup seen minus ``lateness``.  A window is
     written once, when the watermark passes its end, and its state is then
     dropped, so state is bounded by the open windows.  As Spark does for every
@@ -138,7 +156,7 @@ def stream_watermarked_counts(stream: DataFrame, path: str, checkpoint: str, lat
     still counts if its window is still open.
     """
     ts = F.col(time_col).cast("timestamp")
-    agg = (stream.where(F.col(time_col).isNotNull()).withColumn("__ts", ts)
+    agg = (stream.where(F.col(time_col).isNotNull() & timely(time_col)).withColumn("__ts", ts)
            .withWatermark("__ts", lateness)
            .groupBy(F.window("__ts", "1 hour").alias("w"), F.col(zone_col))
            .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_sum"))
