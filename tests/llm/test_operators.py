@@ -160,3 +160,26 @@ def test_empty_tables_give_empty_results(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_dedup.near_vectors(vectors).count() == 0
     assert vector_search.nearest(vectors, vectors.vec_id % 20 == 0).count() == 0
+
+
+def test_passages_are_found_where_sorted_parts_meet(spark):
+    from tripmart.llm.repeated_passages import _neighbours
+    # One place each in 40 texts made up for the test, all alike: with a part per
+    # row, every pair of neighbours lies in two parts.
+    rows = [(i, 0, 5, bytearray(68), bytearray(68), 50) for i in range(40)]
+    suffixes = spark.createDataFrame(rows, "doc_id long, at long, key long, after binary, before binary, words long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        found = _neighbours(suffixes, ["key", "after", "before", "doc_id", "at"], 50).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert {r.doc_id for r in found} == set(range(40))
+    assert {r.doc_id for r in found if r.later} == set(range(1, 40))
+
+
+def test_a_row_given_twice_does_not_repeat_itself(spark):
+    text = " ".join(words(random.Random(3), 200))
+    docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    assert repeated_passages.repeated_passages(docs).isEmpty()

@@ -76,13 +76,29 @@ def _contexts(docs: DataFrame, least: int) -> DataFrame:
 
 
 def _neighbours(suffixes: DataFrame, order: list[str], least: int) -> DataFrame:
-    """Matches ``(doc_id, first_word, end_word, later)`` of neighbours in one sort order."""
+    """Matches ``(doc_id, first_word, end_word, later)`` of neighbours in one sort order.
+
+    The first and last suffix of every sorted part are set aside and compared
+    among themselves, so that no pair is lost where two parts meet.
+    """
+    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = stored(_compared(ordered, least), "neighbours")
+    ends = found.where("edge is not null").select("edge.*").coalesce(1).sortWithinPartitions(*order)  # two rows a part
+    return found.union(_compared(ends, least)).where("edge is null").drop("edge")
+
+
+def _compared(ordered: DataFrame, least: int) -> DataFrame:
+    """Matches of neighbouring rows in each part; in ``edge``, the part's first and last row."""
     reach = least - RUN
 
     def compare(batches):
         last = None
         for batch in batches:
-            if last is not None:
+            if not batch.num_rows:
+                continue
+            if last is None:
+                yield edge(batch.slice(0, 1))
+            else:
                 batch = pa.concat_batches([last, batch])
             last = batch.slice(batch.num_rows - 1)
             if batch.num_rows < 2:
@@ -93,15 +109,23 @@ def _neighbours(suffixes: DataFrame, order: list[str], least: int) -> DataFrame:
                 x = np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=">u2").reshape(-1, reach)
                 same.append(np.where((x[1:] == x[:-1]).all(axis=1), reach, (x[1:] != x[:-1]).argmax(axis=1)))
             right, left = same
-            hit = np.flatnonzero((keys[1:] == keys[:-1]) & (left + RUN + right >= least))
+            other = (ids[1:] != ids[:-1]) | (at[1:] != at[:-1])
+            hit = np.flatnonzero((keys[1:] == keys[:-1]) & other & (left + RUN + right >= least))
             later = (ids[hit + 1] > ids[hit]) | ((ids[hit + 1] == ids[hit]) & (at[hit + 1] > at[hit]))
             out = [[ids[hit + k], np.maximum(at[hit + k] - left[hit], 0), np.minimum(at[hit + k] + RUN + right[hit], size[hit + k]),
                     later == bool(k)] for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)],
-                                             names=["doc_id", "first_word", "end_word", "later"])
+            columns = [pa.array(np.concatenate(x)) for x in zip(*out)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(columns[0]), last.to_struct_array().type)], names=names)
+        if last is not None:
+            yield edge(last)
+
+    def edge(row: pa.RecordBatch) -> pa.RecordBatch:
+        empty = [pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.bool_())]
+        return pa.RecordBatch.from_arrays([*empty, row.to_struct_array()], names=names)
 
-    return (suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInArrow(compare, "doc_id long, first_word long, end_word long, later boolean"))
+    names = ["doc_id", "first_word", "end_word", "later", "edge"]
+    return ordered.mapInArrow(compare, "doc_id long, first_word long, end_word long, later boolean, "
+                                       f"edge {ordered.schema.simpleString()}")
 
 
 def _occurring_again(suffixes: DataFrame) -> DataFrame:
@@ -124,7 +148,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     end, joined where they touch.  ``repeats`` holds every occurrence,
     ``removable`` only those with an equal passage earlier, by id and then by
     position, so that the first copy of a passage always stays.  Null, empty and
-    shorter texts have no passages; rows without an id take no part.
+    shorter texts have no passages; rows without an id take no part.  Rows that
+    repeat an id and its text count as one document.
     """
     docs = texts(docs, id_col, text_col)
     suffixes = stored(_suffixes(docs, least), "suffixes")
