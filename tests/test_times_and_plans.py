@@ -54,3 +54,12 @@ def test_unzoned_silver_is_silver_without_zones(spark, data_root):
     unzoned = layers.unzoned_silver(spark, folder)
     silver = layers.silver_of_folder(spark, folder).select(*unzoned.columns)
     assert unzoned.exceptAll(silver).isEmpty() and silver.exceptAll(unzoned).isEmpty()
+
+
+def test_full_refresh_reports_a_year_without_rows(spark, data_root, tmp_dir):
+    folder = str(data_root / "sf0.001")
+    raw = {y: layers.raw_trips(spark, folder, y) for y in (2014, 2019)}
+    raw[2014] = raw[2014].where("false")
+    counts = layers.full_refresh_tables(spark, raw, layers.read_input(spark, folder, "zones"), tmp_dir)
+    rows = {r.table_name: r.rows for r in counts.collect()}
+    assert rows["bronze_2014"] == 0 and rows["silver"] == rows["bronze_2019"] > 0

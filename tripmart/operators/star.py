@@ -1,8 +1,8 @@
 """Fact and dimension tables, and reports over them.
 
-The per-trip dimensions (one row per silver row, no key) keep the shape the
-original pipeline wrote.  The keyed dimensions hold one row per distinct
-code and are the ones safe to join to the fact.
+The per-trip dimensions hold one row per silver row and have no key.  The
+keyed dimensions hold one row per distinct code and are the ones safe to
+join to the fact.
 """
 
 from __future__ import annotations

@@ -351,11 +351,13 @@ def full_refresh_tables(spark: SparkSession, raw_by_year: dict, zones: DataFrame
     paths["silver"] = f"{root}/silver/trips"
     write_silver(silver_union(bronze, index), paths["silver"])
     silver = read_silver(spark, paths["silver"])
+    written = {f"bronze_{y}": df for y, df in bronze.items()} | {"silver": silver}
     for name, table in build_gold(silver).items():
         paths[name] = f"{root}/gold/{name}"
         overwrite_table(table, paths[name])
-    counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("table_name"), "rows") for name, p in paths.items()]
+        written[name] = spark.read.schema(table.schema).parquet(paths[name])
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, df in written.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
