@@ -41,7 +41,7 @@ _BLOCKS = 64
 _LONG = 64  # sets above this size index single shingles only
 _MARK_BITS = 2048
 _BRIEF_BITS = 1024
-_BRIEF = 256  # sets up to this size carry a smaller bitmap along with their keys
+_BRIEF = 1024  # sets up to this size carry a smaller bitmap along with their keys
 
 
 def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, str | None]]:
@@ -161,18 +161,18 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _shared_keys(index: DataFrame) -> DataFrame:
-    """``(key, doc_id, n, last, hub)`` for keys of several documents; ``hub`` is the smallest of them.
+    """``(key, doc_id, hub)`` for keys of several documents; ``hub`` is the smallest of them.
 
     Rare keys have few documents, so a window takes them in one shuffle.  Other
     keys may belong to any share of all documents: their smallest document is
     aggregated first and joined back, which splits across tasks.
     """
-    rows = lambda keys: index.select("doc_id", F.col("n_shingles").alias("n"), "last", F.explode(keys).alias("key"))
+    rows = lambda keys: index.select("doc_id", F.explode(keys).alias("key"))
     group = Window.partitionBy("key")
     rare = (rows("rare").withColumn("hub", F.min("doc_id").over(group)).withColumn("top", F.max("doc_id").over(group)))
     hubs = rows("others").groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("top"))
     others = rows("others").join(hubs.where("hub < top"), "key")
-    return rare.where("hub < top").unionByName(others).select("key", "doc_id", "n", "last", "hub")
+    return rare.where("hub < top").unionByName(others).select("key", "doc_id", "hub")
 
 
 def _room(n: Column, marks: Column, n_b: Column, marks_b: Column, percent: int) -> Column:
@@ -213,16 +213,25 @@ def _across(postings: DataFrame, near: DataFrame, index: DataFrame, percent: int
     shares with the other one there is among its shared keys, and two similar
     sets must share more of them the closer their sizes are.  Shorter
     documents carry a small bitmap that rules pairs out.
+
+    The words of one copied passage give many keys with the same documents.
+    One key of each such set, known by its size, ends and sums of hashed ids,
+    yields all their pairs.
     """
-    held = postings.groupBy("doc_id").agg(F.count("*").alias("held"))
-    brief = index.select("doc_id", "brief").where("brief is not null").dropDuplicates(["doc_id"])
-    placed = (postings.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(held, "doc_id")
-              .join(brief, "doc_id", "left")
+    placed = (postings.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.max(F.when(F.expr("doc_id = hub"), F.col("component"))).alias("main"))
-             .where("low < high").select("key", "main"))
-    placed = stored(placed.join(mixed, "key").where("doc_id != hub"), "mixed-keys")
+    code = F.xxhash64("doc_id")
+    keys = (placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.max(F.when(F.expr("doc_id = hub"), F.col("component"))).alias("main"),
+        F.count("*").alias("rows"), F.min("hub").alias("first"), F.max("doc_id").alias("top"),
+        F.sum(F.shiftrightunsigned(code, 32)).alias("code_high"),
+        F.sum(code.bitwiseAND(F.lit(0xFFFFFFFF))).alias("code_low")).where("low < high"))
+    mixed = keys.groupBy("main", "rows", "first", "top", "code_high", "code_low").agg(F.min("key").alias("key"))
+    placed = stored(placed.join(mixed.select("key", "main"), "key").where("doc_id != hub"), "placed-keys")
+    held = postings.groupBy("doc_id").agg(F.count("*").alias("held"))
+    facts = index.select("doc_id", F.col("n_shingles").alias("n"), "last", "brief").distinct()
+    placed = stored(placed.join(held, "doc_id").join(facts, "doc_id"), "mixed-keys")
     apart = placed.where("component != main").select(
         "key", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "last", "held", "component", "brief")))
     least = f"ceil({percent} * (n + n_b) / {100 + percent}) - ceil({percent} * {{n}} / 100) + 1"
@@ -248,7 +257,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     index = stored(_index(docs, words, percent), "shingle-index")
     alike = index.where("n_shingles > 0 and doc_id is not null").groupBy("same_set").agg(F.min("doc_id").alias("first"))
     alike = stored(alike, "equal-sets")
-    distinct = index.drop("same_set", "marks", "brief").join(alike.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    distinct = index.select("doc_id", "rare", "others").join(alike.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     postings = stored(_shared_keys(distinct), "shared-keys")
 
     stars = postings.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
