@@ -24,7 +24,8 @@ from tripmart.sources.tables import (append_partitioned, overwrite_partitioned,
                                      read_input, read_table)
 from tripmart.storage import new_run_dir
 
-# Load time used when a job is not given one.
+# Load time of the named jobs over a folder, so that a rerun gives the same rows.
+# Jobs over DataFrames and paths take the current time unless given one.
 DEFAULT_RUN_TS = dt.datetime(2024, 1, 1, 0, 0, 0)
 
 # Column holding the exact text of a string partition key in the data files:
@@ -35,39 +36,40 @@ _EXACT_SUFFIX = "_text"
 # ---------------------------------------------------------------------------
 # Bronze
 
-def bronze_frame(raw: DataFrame, feed: FeedSpec, run_ts: dt.datetime | None = DEFAULT_RUN_TS) -> DataFrame:
+def bronze_frame(raw: DataFrame, feed: FeedSpec, run_ts: dt.datetime | None = None) -> DataFrame:
     """Raw rows with trimmed names, bronze renames, ``file_name`` and ``created_on``.
 
     ``file_name`` is the ``source_file`` column when the input has one, else
     the path of the file each row was read from.  No row is dropped or changed.
+    Without ``run_ts`` the load time is the time the query starts.
     """
     df = conform.rename_columns(conform.trim_headers(raw), feed.bronze_renames)
     df = conform.with_lineage(df, run_ts)
     return df.select(*[f.name for f in feed.bronze_schema])
 
 
-def write_bronze(bronze: DataFrame, path: str) -> None:
+def write_bronze(bronze: DataFrame, path: str, format: str = "parquet") -> None:
     """Replace the bronze table at ``path``, partitioned by vendor_id."""
     key = BRONZE_PARTITION
     if dict(bronze.dtypes)[key] == "string":
         bronze = bronze.withColumn(key + _EXACT_SUFFIX, F.col(key))
-    overwrite_partitioned(bronze, path, key)
+    overwrite_partitioned(bronze, path, key, format)
 
 
-def read_bronze(spark: SparkSession, path: str, feed: FeedSpec) -> DataFrame:
+def read_bronze(spark: SparkSession, path: str, feed: FeedSpec, format: str = "parquet") -> DataFrame:
     """The stored bronze table in the layout's column order, values as loaded."""
     schema = feed.bronze_schema
     key = BRONZE_PARTITION
     if dict((f.name, f.dataType.simpleString()) for f in schema)[key] == "string":
         stored = T.StructType(schema.fields + [T.StructField(key + _EXACT_SUFFIX, T.StringType())])
-        df = read_table(spark, path, stored)
+        df = read_table(spark, path, stored, format)
         return df.withColumn(key, F.col(key + _EXACT_SUFFIX)).select(*schema.fieldNames())
-    return read_table(spark, path, schema)
+    return read_table(spark, path, schema, format)
 
 
 def build_bronze(raw: DataFrame, feed: FeedSpec, path: str,
-                 run_ts: dt.datetime | None = DEFAULT_RUN_TS) -> None:
-    write_bronze(bronze_frame(raw, feed, run_ts), path)
+                 run_ts: dt.datetime | None = None, format: str = "parquet") -> None:
+    write_bronze(bronze_frame(raw, feed, run_ts), path, format)
 
 
 # ---------------------------------------------------------------------------
@@ -110,18 +112,18 @@ def silver_union(bronze_by_year: dict, index: spatial.ZoneIndex | None, feeds=No
     return conform.union_feeds(parts)
 
 
-def write_silver(silver: DataFrame, path: str) -> None:
+def write_silver(silver: DataFrame, path: str, format: str = "parquet") -> None:
     """Replace the silver table in one write, partitioned by pickup zone."""
-    overwrite_partitioned(silver.select(*SILVER_COLUMNS), path, SILVER_PARTITION)
+    overwrite_partitioned(silver.select(*SILVER_COLUMNS), path, SILVER_PARTITION, format)
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, SILVER_SCHEMA)
+def read_silver(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+    return read_table(spark, path, SILVER_SCHEMA, format)
 
 
-def append_to_silver(rows: DataFrame, path: str) -> None:
+def append_to_silver(rows: DataFrame, path: str, format: str = "parquet") -> None:
     """Append conformed rows to silver after checking names, order and types."""
-    append_partitioned(rows, path, SILVER_PARTITION, SILVER_SCHEMA)
+    append_partitioned(rows, path, SILVER_PARTITION, SILVER_SCHEMA, format)
 
 
 # ---------------------------------------------------------------------------
@@ -333,29 +335,37 @@ def append_2019_to_silver(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_T
 # ---------------------------------------------------------------------------
 # Full refresh
 
+def current_time(spark: SparkSession) -> dt.datetime:
+    """The current wall-clock time in the session's time zone."""
+    return spark.range(1).select(F.current_timestamp().cast("timestamp_ntz")).first()[0]
+
+
 def full_refresh_tables(spark: SparkSession, raw_by_year: dict, zones: DataFrame, root: str,
-                        run_ts: dt.datetime = DEFAULT_RUN_TS,
-                        cell_size: float = spatial.DEFAULT_CELL_SIZE) -> DataFrame:
+                        run_ts: dt.datetime | None = None, cell_size: float = spatial.DEFAULT_CELL_SIZE,
+                        format: str = "parquet") -> DataFrame:
     """Rebuild bronze, silver and gold under ``root`` from raw feeds; each write
     replaces its whole table and runs only after the previous one succeeded.
 
+    All layers share one load time: ``run_ts``, or the time the run starts.
+    ``format`` is any table format the session can write.
     Returns one row per table written with its row count.
     """
+    run_ts = run_ts or current_time(spark)
     root = root.rstrip("/")
     paths = {}
     for year in sorted(raw_by_year):
         paths[f"bronze_{year}"] = f"{root}/bronze/yellow_tripdata_{year}"
-        build_bronze(raw_by_year[year], FEEDS[year], paths[f"bronze_{year}"], run_ts)
-    bronze = {y: read_bronze(spark, paths[f"bronze_{y}"], FEEDS[y]) for y in raw_by_year}
+        build_bronze(raw_by_year[year], FEEDS[year], paths[f"bronze_{year}"], run_ts, format)
+    bronze = {y: read_bronze(spark, paths[f"bronze_{y}"], FEEDS[y], format) for y in raw_by_year}
     index = spatial.build_zone_index(zones, cell_size)
     paths["silver"] = f"{root}/silver/trips"
-    write_silver(silver_union(bronze, index), paths["silver"])
-    silver = read_silver(spark, paths["silver"])
+    write_silver(silver_union(bronze, index), paths["silver"], format)
+    silver = read_silver(spark, paths["silver"], format)
     written = {f"bronze_{y}": df for y, df in bronze.items()} | {"silver": silver}
     for name, table in build_gold(silver).items():
         paths[name] = f"{root}/gold/{name}"
-        overwrite_table(table, paths[name])
-        written[name] = spark.read.schema(table.schema).parquet(paths[name])
+        overwrite_table(table, paths[name], format)
+        written[name] = read_table(spark, paths[name], table.schema, format)
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
               for name, df in written.items()]
     return reduce(DataFrame.unionByName, counts)

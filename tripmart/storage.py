@@ -26,8 +26,8 @@ def ensure_shared_dir(spark: SparkSession) -> str:
 
     When the session names no checkpoint folder, a ``_checkpoints`` folder
     under the session's table warehouse (``spark.sql.warehouse.dir``) is
-    used: on a cluster that is the shared table storage every executor
-    reaches, never a folder local to one machine.
+    used.  On a cluster, set one of the two to storage that every executor
+    reaches: Spark's default warehouse is a folder on the driver's machine.
     """
     d = shared_dir(spark)
     if not d:
