@@ -183,3 +183,12 @@ def test_a_row_given_twice_does_not_repeat_itself(spark):
     text = " ".join(words(random.Random(3), 200))
     docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
     assert repeated_passages.repeated_passages(docs).isEmpty()
+
+
+def test_only_the_first_copy_of_a_passage_stays(spark):
+    rng = random.Random(8)
+    passage = words(rng, 60)
+    rows = [(i, " ".join(words(rng, 69) + [f"x{i}", *passage, f"y{i}"] + words(rng, 70))) for i in range(50)] + [(50, "again " * 200)]
+    found = {r.doc_id: r for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: [tuple(s) for s in r.removable] for i, r in found.items()} == {0: [], **{i: [(70, 130)] for i in range(1, 50)}, 50: [(50, 200)]}
+    assert [tuple(s) for s in found[0].repeats] == [(70, 130)] and [tuple(s) for s in found[50].repeats] == [(0, 200)]

@@ -1,12 +1,13 @@
 """Passages that repeat within or across documents, found with a sparse suffix array.
 
-Of all suffixes of all texts, only those that start at a minimiser are kept: the
-16-word run with the smallest hash among 35 neighbouring ones.  A repeated
-passage of 50 words holds such a place, and in every copy the same one.  Suffixes
-whose first 16 words occur once are dropped.  The others are sorted by the words
-that follow, and once more by the words that come before; neighbours in either
-order are compared and their match is extended to both sides.  Sorting is by
-range, so copies of one passage spread over tasks.
+Of all suffixes of all texts, only those that start at a minimiser are looked at
+first: the 16-word run with the smallest hash among 35 neighbouring ones.  A
+repeated passage of 50 words holds such a place, and in every copy the same one.
+Where the 16 words occur once, no passage repeats.  The suffixes that start a
+50-word passage around the other places are sorted by a hash of these 50 words,
+equal ones by document and position, so that all copies of a passage stand
+together and the first copy leads.  Sorting is by range, so copies of one passage
+spread over tasks.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from tripmart.llm.tables import BROADCAST_IDS, joined_small, stored, texts
 RUN = 16
 
 
-def minimisers(runs: np.ndarray, span: int) -> np.ndarray:
-    """Positions of the smallest hash in every ``span`` neighbouring runs, the first on ties."""
+def places(runs: np.ndarray, span: int) -> np.ndarray:
+    """For every ``span`` neighbouring runs, the position of the smallest hash, the first on ties."""
     if len(runs) < span:
         return np.empty(0, dtype=np.int64)
     low = np.lib.stride_tricks.sliding_window_view(runs, span)
-    return np.unique(np.concatenate([low[i:i + 50_000].argmin(axis=1) + np.arange(i, min(i + 50_000, len(low)))
-                                     for i in range(0, len(low), 50_000)]))
+    return np.concatenate([low[i:i + 50_000].argmin(axis=1) + np.arange(i, min(i + 50_000, len(low)))
+                           for i in range(0, len(low), 50_000)])
 
 
 def _suffixes(docs: DataFrame, least: int) -> DataFrame:
@@ -40,7 +41,7 @@ def _suffixes(docs: DataFrame, least: int) -> DataFrame:
                 ids, at, keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
                 for i, text in zip(*(batch.column(c).slice(start, 256).to_pylist() for c in (0, 1))):
                     runs = windows(words_of(text)[0], RUN)
-                    at.append(minimisers(runs, least - RUN + 1))
+                    at.append(np.unique(places(runs, least - RUN + 1)))
                     keys.append(runs[at[-1]])
                     ids.append(np.full(len(at[-1]), i if i is not None else -1))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, at, [k.view(np.int64) for k in keys])],
@@ -49,34 +50,23 @@ def _suffixes(docs: DataFrame, least: int) -> DataFrame:
     return docs.where("doc_id is not null").mapInArrow(find, "doc_id long, at long, key long")
 
 
-def _contexts(docs: DataFrame, least: int) -> DataFrame:
-    """For rows ``(doc_id, text, places)``, the hashed words after and before each place, outwards.
-
-    Two bytes stand for a word; the ends of a text are filled with values of
-    their own, so that they match nothing.
-    """
-    reach = least - RUN
+def _passages(docs: DataFrame, least: int) -> DataFrame:
+    """For rows ``(doc_id, text, places)``, first word and hash of every ``least`` words with their minimiser in ``places``."""
 
     def find(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                i, text, at = (batch.column(c)[row].as_py() for c in range(3))
-                at = np.array(sorted(at))
-                words = (words_of(text)[0] >> np.uint64(48)).astype(">u2")
-                ends = np.random.default_rng(i & (2**63 - 1)).integers(0, 1 << 16, (2, reach)).astype(">u2")
-                padded = np.concatenate([ends[0], words, ends[1]])
-                after = padded[at[:, None] + reach + RUN + np.arange(reach)]
-                before = padded[at[:, None] + reach - 1 - np.arange(reach)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), i)), pa.array(at), pa.array(windows(words_of(text)[0], RUN)[at].view(np.int64)),
-                     pa.array([x.tobytes() for x in after], pa.binary()), pa.array([x.tobytes() for x in before], pa.binary()),
-                     pa.array(np.full(len(at), len(words)))], names=["doc_id", "at", "key", "after", "before", "words"])
+                i, text, known = (batch.column(c)[row].as_py() for c in range(3))
+                words = words_of(text)[0]
+                at = np.flatnonzero(np.isin(places(windows(words, RUN), least - RUN + 1), known))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), i)), pa.array(at),
+                                                  pa.array(windows(words, least)[at].view(np.int64))], names=["doc_id", "at", "key"])
 
-    return docs.mapInArrow(find, "doc_id long, at long, key long, after binary, before binary, words long")
+    return docs.mapInArrow(find, "doc_id long, at long, key long")
 
 
 def _neighbours(suffixes: DataFrame, order: list[str], least: int) -> DataFrame:
-    """Matches ``(doc_id, first_word, end_word, later)`` of neighbours in one sort order.
+    """Word ranges ``(doc_id, first_word, end_word, later)`` of suffixes with the key of a neighbour in the sort order.
 
     The first and last suffix of every sorted part are set aside and compared
     among themselves, so that no pair is lost where two parts meet.
@@ -88,8 +78,11 @@ def _neighbours(suffixes: DataFrame, order: list[str], least: int) -> DataFrame:
 
 
 def _compared(ordered: DataFrame, least: int) -> DataFrame:
-    """Matches of neighbouring rows in each part; in ``edge``, the part's first and last row."""
-    reach = least - RUN
+    """Ranges of neighbouring rows with equal keys in each part; in ``edge``, the part's first and last row.
+
+    A range is ``later`` if an equal one comes before it.  Where the two overlap
+    in one document, only the words after the earlier one are in it.
+    """
 
     def compare(batches):
         last = None
@@ -101,20 +94,15 @@ def _compared(ordered: DataFrame, least: int) -> DataFrame:
             else:
                 batch = pa.concat_batches([last, batch])
             last = batch.slice(batch.num_rows - 1)
-            if batch.num_rows < 2:
-                continue
-            ids, at, keys, size = (batch.column(c).to_numpy() for c in (0, 1, 2, 5))
-            same = []
-            for c in (3, 4):
-                x = np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=">u2").reshape(-1, reach)
-                same.append(np.where((x[1:] == x[:-1]).all(axis=1), reach, (x[1:] != x[:-1]).argmax(axis=1)))
-            right, left = same
-            other = (ids[1:] != ids[:-1]) | (at[1:] != at[:-1])
-            hit = np.flatnonzero((keys[1:] == keys[:-1]) & other & (left + RUN + right >= least))
-            later = (ids[hit + 1] > ids[hit]) | ((ids[hit + 1] == ids[hit]) & (at[hit + 1] > at[hit]))
-            out = [[ids[hit + k], np.maximum(at[hit + k] - left[hit], 0), np.minimum(at[hit + k] + RUN + right[hit], size[hit + k]),
-                    later == bool(k)] for k in (0, 1)]
-            columns = [pa.array(np.concatenate(x)) for x in zip(*out)]
+            ids, at, keys = (batch.column(c).to_numpy() for c in range(3))
+            same = ids[1:] == ids[:-1]
+            again = np.append(False, (keys[1:] == keys[:-1]) & ~(same & (at[1:] == at[:-1])))
+            lead = np.flatnonzero(again[1:] & ~again[:-1])
+            later = np.flatnonzero(again)
+            start = np.where(same[later - 1], np.maximum(at[later], at[later - 1] + least), at[later])
+            out = [(ids[lead], ids[later]), (at[lead], start), (at[lead] + least, at[later] + least),
+                   (np.zeros(len(lead), bool), np.ones(len(later), bool))]
+            columns = [pa.array(np.concatenate(x)) for x in out]
             yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(columns[0]), last.to_struct_array().type)], names=names)
         if last is not None:
             yield edge(last)
@@ -141,37 +129,51 @@ def _occurring_again(suffixes: DataFrame) -> DataFrame:
             .union(suffixes.join(few, "key", "left_semi")))
 
 
+def _joined(ranges: DataFrame) -> DataFrame:
+    """``(doc_id, repeats, removable)`` from ranges, joined where they overlap or touch."""
+    spans = "array<struct<first_word:bigint,end_word:bigint>>"
+
+    def lists(rows: int, row: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.ListArray:
+        apart = row * (end.max(initial=0) + 2)  # ranges of different rows never touch
+        order = np.argsort(first + apart, kind="stable")
+        row, first, end, apart = row[order], first[order], end[order], apart[order]
+        reach = np.maximum.accumulate(end + apart)
+        new = np.flatnonzero(np.append(True, (first + apart)[1:] > reach[:-1])[:len(row)])
+        stop = np.append(new[1:], len(row))[:len(new)] - 1
+        pairs = pa.StructArray.from_arrays([pa.array(first[new]), pa.array(reach[stop] - apart[stop])], names=["first_word", "end_word"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[new], np.arange(rows + 1)).astype(np.int32)), pairs)
+
+    def join(batches):
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                found = batch.column(1)
+                row = np.repeat(np.arange(batch.num_rows), found.value_lengths().to_numpy())
+                first, end, later = (x.to_numpy(zero_copy_only=False) for x in found.flatten().flatten())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), lists(batch.num_rows, row, first, end),
+                     lists(batch.num_rows, row[later], first[later], end[later])], names=["doc_id", "repeats", "removable"])
+
+    return (ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word", "later")).alias("found"))
+            .mapInArrow(join, f"doc_id long, repeats {spans}, removable {spans}"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50) -> DataFrame:
     """``(doc_id, repeats, removable)`` for every document with a passage of ``least`` words that occurs again.
 
     Both are lists of word ranges ``(first_word, end_word)`` with an exclusive
     end, joined where they touch.  ``repeats`` holds every occurrence,
-    ``removable`` only those with an equal passage earlier, by id and then by
-    position, so that the first copy of a passage always stays.  Null, empty and
+    ``removable`` all those with an equal passage earlier, by id and then by
+    position, so that only the first copy of a passage stays.  Null, empty and
     shorter texts have no passages; rows without an id take no part.  Rows that
     repeat an id and its text count as one document.
     """
     docs = texts(docs, id_col, text_col)
     suffixes = stored(_suffixes(docs, least), "suffixes")
-    places = _occurring_again(suffixes).groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-    found = stored(_contexts(joined_small(docs, stored(places, "places"), "doc_id").select("doc_id", "text", "places"), least),
-                   "contexts")
-    matches = (_neighbours(found, ["key", "after", "before", "doc_id", "at"], least)
-               .union(_neighbours(found, ["key", "before", "after", "doc_id", "at"], least)))
-
-    def ranges(only_later: bool):
-        spans = F.array_sort(F.collect_set(F.when(F.col("later") | F.lit(not only_later), F.struct("first_word", "end_word"))))
-        none = F.array().cast("array<struct<first_word:bigint,end_word:bigint>>")
-
-        def add(done, span):
-            last = F.element_at(done, -1)
-            longer = F.struct(last["first_word"].alias("first_word"), F.greatest(last["end_word"], span["end_word"]).alias("end_word"))
-            return (F.when(F.size(done) == 0, F.array(span)).when(last["end_word"] < span["first_word"], F.concat(done, F.array(span)))
-                    .otherwise(F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))))
-
-        return F.aggregate(spans, none, add)
-
-    return matches.groupBy("doc_id").agg(ranges(False).alias("repeats"), ranges(True).alias("removable"))
+    again = _occurring_again(suffixes).groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    found = stored(_passages(joined_small(docs, stored(again, "places"), "doc_id").select("doc_id", "text", "places"), least),
+                   "passage-starts")
+    return _joined(_neighbours(found, ["key", "doc_id", "at"], least))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
