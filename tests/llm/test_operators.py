@@ -192,3 +192,17 @@ def test_only_the_first_copy_of_a_passage_stays(spark):
     found = {r.doc_id: r for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {i: [tuple(s) for s in r.removable] for i, r in found.items()} == {0: [], **{i: [(70, 130)] for i in range(1, 50)}, 50: [(50, 200)]}
     assert [tuple(s) for s in found[0].repeats] == [(70, 130)] and [tuple(s) for s in found[50].repeats] == [(0, 200)]
+
+
+def test_copies_are_found_among_better_partial_matches(spark):
+    """Two texts share 56 words; eight others share 49 with the first, half of them reaching further back, half further on."""
+    rng = random.Random(9)
+    texts, want = [], {}
+    for group in range(12):
+        shared = words(rng, 66)  # the passage with five words more on both sides
+        for part in (shared, shared[5:61], *[shared[:49]] * 4, *[shared[17:]] * 4):
+            i = len(texts)
+            texts.append((i, " ".join(words(rng, 40) + [f"x{i}", *part, f"y{i}"] + words(rng, 40))))
+        want |= {i - 9: [(46, 102)], i - 8: [(41, 97)]}
+    found = repeated_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: [tuple(s) for s in r.repeats] for r in found} == want
