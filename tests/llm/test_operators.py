@@ -206,3 +206,17 @@ def test_copies_are_found_among_better_partial_matches(spark):
         want |= {i - 9: [(46, 102)], i - 8: [(41, 97)]}
     found = repeated_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {r.doc_id: [tuple(s) for s in r.repeats] for r in found} == want
+
+
+def test_groups_of_vectors_stay_small_in_large_tables(spark, monkeypatch):
+    """One bucket and one list hold all rows."""
+    monkeypatch.setattr(vector_dedup, "BLOCK", 16)
+    monkeypatch.setattr(vector_search, "BLOCK", 16)
+    rows = spark.range(3000).selectExpr("id as vec_id", "7L as code", "0 as list", "cast(null as binary) as v")
+    cells = vector_dedup._cells(rows.select("vec_id", "code"), 256)
+    assert cells.groupBy("part").count().agg({"count": "max"}).first()[0] < 32 * 16
+    groups = vector_search._groups(rows.where("vec_id < 100"), rows.where("vec_id >= 100"), 2900)
+    sizes = groups.groupBy("list", "block", "turn").agg({"asks": "count", "*": "count"}).collect()
+    assert max(r[3] for r in sizes) < 12 * 16
+    pairs = groups.where("not asks").alias("a").join(groups.where("asks").alias("b"), ["list", "block", "turn"])
+    assert pairs.count() == pairs.select("a.vec_id", "b.vec_id").distinct().count() == 100 * 2900

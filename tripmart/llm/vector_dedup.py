@@ -88,6 +88,22 @@ def _compare(cell: np.ndarray, side: np.ndarray, code: int, unit: np.ndarray, co
     return i[first], j[first]
 
 
+def _cells(firsts: DataFrame, parts: int) -> DataFrame:
+    """Rows with a ``code``, each copied to every cell of its bucket that compares its block, and dealt to parts.
+
+    There are at least ``parts`` parts, and more as cells have more rows, so that
+    a part holds about four blocks however large a bucket is.
+    """
+    sizes = firsts.groupBy("code").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n"))
+    sizes = stored(sizes.where("n > 1"), "bucket-sizes")
+    rows = sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    return (joined_small(firsts, sizes.drop("n"), "code")
+            .withColumn("side", F.pmod(F.xxhash64("vec_id"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .withColumn("cell", F.least("side", "other") * F.col("blocks") + F.greatest("side", "other"))
+            .withColumn("part", F.pmod(F.xxhash64("code", "cell"), F.lit(max(parts, rows // (4 * BLOCK))))))
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95,
                  tables: int = 8, parts: int = 256) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)``, one row per row of ``vectors``.
@@ -118,12 +134,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                    .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "equal-vectors")
     firsts = (table.drop("same").join(equal.select(F.col("first").alias("vec_id"), "copies"), "vec_id")
               .dropDuplicates(["vec_id"]).select("*", F.explode("codes").alias("code")))
-    sizes = firsts.groupBy("code").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n"))
-    placed = joined_small(firsts, stored(sizes.where("n > 1").drop("n"), "bucket-sizes"), "code")
-    cells = (placed.withColumn("side", F.pmod(F.xxhash64("vec_id"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumn("cell", F.least("side", "other") * F.col("blocks") + F.greatest("side", "other"))
-             .withColumn("part", F.pmod(F.xxhash64("code", "cell"), F.lit(parts))))
+    cells = _cells(firsts, parts)
 
     def link(group: pa.Table) -> pa.Table:
         group = group.sort_by([("code", "ascending"), ("cell", "ascending"), ("side", "ascending")])

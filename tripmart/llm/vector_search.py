@@ -58,6 +58,23 @@ def scan(query: np.ndarray, x: np.ndarray, rest: np.ndarray, k: int, columns: in
     return np.concatenate([np.flatnonzero(head >= bar), alive])
 
 
+def _groups(items: DataFrame, asked: DataFrame, queries: int) -> DataFrame:
+    """Vectors and the queries that probe their ``list``, in groups ``(list, block, turn)`` of limited size.
+
+    Every query meets every vector of its lists in one group.  Of ``queries``
+    queries in all, a group has about ``4 * BLOCK`` at most.
+    """
+    turns = max(1, -(-queries // (4 * BLOCK)))
+    blocks = F.broadcast(items.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
+    count = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    items = (items.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+             .withColumn("turn", count(F.lit(turns).cast("long"))))
+    asked = (asked.join(blocks, "list").withColumn("block", count(F.col("blocks")))
+             .withColumn("turn", F.pmod(F.xxhash64("vec_id"), F.lit(turns).cast("long"))))
+    return (items.select("list", "block", "turn", "vec_id", "v", F.lit(False).alias("asks"))
+            .union(asked.select("list", "block", "turn", "vec_id", "v", F.lit(True))))
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
             lists: int = 64, probes: int = 44, sample: int = 20_000, columns: int = 16, doubt: float = 3.0) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each row that ``is_query`` picks, the ``k`` nearest other rows found.
@@ -104,13 +121,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     items = (table.withColumn("n", F.row_number().over(copies)).where(F.col("n") <= k + 1).select("vec_id", "v")
              .mapInArrow(listed(1), shape).select("vec_id", "v", F.col("lists")[0].alias("list")))
     items = stored(items, "listed-vectors")
-    blocks = items.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    items = items.join(F.broadcast(blocks), "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
     asked = (table.where("asks").select("vec_id", "v").mapInArrow(listed(probes), shape)
-             .select("vec_id", "v", F.explode("lists").alias("list")).join(F.broadcast(blocks), "list")
-             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    both = (items.select("list", "block", "vec_id", "v", F.lit(False).alias("asks"))
-            .union(asked.select("list", "block", "vec_id", "v", F.lit(True))))
+             .select("vec_id", "v", F.explode("lists").alias("list")))
+    both = _groups(items, asked, table.where("asks").count())
 
     def search(group: pa.Table) -> pa.Table:
         asks = group.column("asks").to_numpy()
@@ -130,7 +143,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
             out["score"] += score[best].tolist()
         return pa.table({c: pa.array(out[c], pa.float64() if c == "score" else pa.int64()) for c in out})
 
-    found = both.groupBy("list", "block").applyInArrow(search, "query_id long, vec_id long, score double")
+    found = both.groupBy("list", "block", "turn").applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
