@@ -16,10 +16,10 @@ from tripmart.llm import jaccard_join, language_id, packing, repeated_passages,
 from tripmart.llm.tables import BROADCAST_IDS, stored, table
 
 
-def _joined(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """``docs`` joined by ``doc_id`` with ``rows``, which go to every task if they are few enough."""
+def _joined(docs: DataFrame, rows: DataFrame, how: str, on: str = "doc_id") -> DataFrame:
+    """``docs`` joined by ``on`` with ``rows``, which go to every task if they are few enough."""
     rows = stored(rows, "decisions")
-    return docs.join(F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows, "doc_id", how)
+    return docs.join(F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows, on, how)
 
 
 def _with_text(docs: DataFrame, text) -> DataFrame:
@@ -49,10 +49,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with secrets replaced by a mark."""
+    """All documents, with secrets replaced by a mark.
+
+    Findings belong to a text, not to an id, so rows without an id or with one
+    that another text has too are redacted like all others.
+    """
     ledger = stored(secret_scan.scan_unseen(docs), "secret-ledger")
-    found = secret_scan.findings(docs, ledger).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    marked = _joined(docs, found, "left")
+    marked = _joined(docs.withColumn("blob_id", secret_scan.blob_id(F.col("text"))), secret_scan.found_spans(ledger), "left", "blob_id")
     return _with_text(marked, F.when(F.col("spans").isNull(), F.col("text"))
                       .otherwise(secret_scan.redacted(F.col("text"), F.col("spans")))).select(*docs.columns)
 

@@ -220,3 +220,13 @@ def test_groups_of_vectors_stay_small_in_large_tables(spark, monkeypatch):
     assert max(r[3] for r in sizes) < 12 * 16
     pairs = groups.where("not asks").alias("a").join(groups.where("asks").alias("b"), ["list", "block", "turn"])
     assert pairs.count() == pairs.select("a.vec_id", "b.vec_id").distinct().count() == 100 * 2900
+
+
+def test_secrets_go_whatever_the_id_of_their_row(spark):
+    """The credentials are made up for this test."""
+    import corpus_pipeline
+    clean = "nothing to hide in this text"
+    rows = [(None, "a AKIA000000000000"), (1, "AKIA000000000000 b"), (1, clean), (1, "key AKIA111111111111"), (2, None)]
+    done = corpus_pipeline.redact_secrets(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    want = [(None, "a [secret]"), (1, "[secret] b"), (1, clean), (1, "key [secret]"), (2, None)]
+    assert sorted(map(str, map(tuple, done))) == sorted(map(str, want))

@@ -80,13 +80,11 @@ def scan_unseen(texts: DataFrame, text_col: str = "text", ledger: DataFrame | No
             .agg(F.first("scanned").alias("scanned"), F.collect_list(F.when(F.col("kept"), span)).alias("spans")))
 
 
-def findings(docs: DataFrame, ledger: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-             rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``(doc_id, spans)`` for every row: the findings of its text by the current rules.
+def found_spans(ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``(blob_id, spans)`` for every text in which the current rules found something.
 
     ``spans`` are ``(start, rank, kind, end)`` in text order; kinds that start
-    together follow the order of ``rules``.  It is empty for a clean, null or
-    empty text.
+    together follow the order of ``rules``.
     """
     ranks = F.create_map(*(F.lit(x) for i, r in enumerate(rules) for x in (r.key, i)))
     spans = F.array_sort(F.transform(
@@ -94,9 +92,14 @@ def findings(docs: DataFrame, ledger: DataFrame, id_col: str = "doc_id", text_co
         lambda s: F.struct(s["start"].alias("start"), ranks[s["rule"]].alias("rank"),
                            F.split_part(s["rule"], F.lit("@"), F.lit(1)).alias("kind"), s["end"].alias("end"))))
     known = ledger.where(F.size("spans") > 0).groupBy("blob_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    found = known.select("blob_id", spans.alias("spans"))
+    return known.select("blob_id", spans.alias("spans"))
+
+
+def findings(docs: DataFrame, ledger: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+             rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``(doc_id, spans)`` for every row: what ``found_spans`` has for its text, empty for a clean, null or empty one."""
     paths = docs.select(docs[id_col].alias("doc_id"), blob_id(docs[text_col].cast("string")).alias("blob_id"))
-    return paths.join(found, "blob_id", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    return paths.join(found_spans(ledger, rules), "blob_id", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:
