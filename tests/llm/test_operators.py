@@ -230,3 +230,13 @@ def test_secrets_go_whatever_the_id_of_their_row(spark):
     done = corpus_pipeline.redact_secrets(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     want = [(None, "a [secret]"), (1, "[secret] b"), (1, clean), (1, "key [secret]"), (2, None)]
     assert sorted(map(str, map(tuple, done))) == sorted(map(str, want))
+
+
+def test_encoded_documents_carry_a_digest_of_their_decoded_text(spark, documents, tmp_path):
+    from hashlib import sha256
+
+    from tripmart.llm import queries
+    docs, texts = documents
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.text_sha256 for r in queries.encoded_documents(spark, str(tmp_path)).collect()}
+    assert found == {i: sha256((t or "").encode()).hexdigest() for i, t in texts.items()}

@@ -48,6 +48,7 @@ class PieceModel:
         self.text = [p.piece for p in proto.pieces]
         self.score = [p.score for p in proto.pieces]
         self.bytes = {i: int(p.piece[1:-1], 16) for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
+        self.data = [bytes([self.bytes[i]]) if i in self.bytes else t.encode() for i, t in enumerate(self.text)]
         self.byte_ids = {b: i for i, b in self.bytes.items()}
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == kinds.NORMAL}
         self.longest = max(map(len, self.ids))
@@ -159,8 +160,7 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, without the space put before it."""
-        data = b"".join(bytes([self.bytes[i]]) if i in self.bytes else self.text[i].encode() for i in ids)
-        text = data.decode("utf-8", "replace")
+        text = b"".join(map(self.data.__getitem__, ids)).decode("utf-8", "replace")
         return text.removeprefix(self.prefix).replace(SPACE, " ")
 
 
@@ -190,14 +190,16 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
-    """``(doc_id, text)`` from ``(doc_id, ids)``; null ids give an empty text."""
+    """``(doc_id, ids, text)`` from ``(doc_id, ids)``; null ids give an empty text."""
 
     def run(batches):
         pieces = load(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 part = batch.slice(at, 128)
-                found = [pieces.decode(ids or []) for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.string())], names=["doc_id", "text"])
+                ids = part.column(1).flatten().to_numpy().tolist()
+                ends = np.cumsum(part.column(1).value_lengths().fill_null(0).to_numpy()).tolist()
+                found = [pieces.decode(ids[a:b]) for a, b in zip([0, *ends], ends)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], names=["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

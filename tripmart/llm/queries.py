@@ -75,8 +75,9 @@ def piece_model() -> str:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of every document."""
-    return pieces.encode(table(spark, folder, "documents"), piece_model())
+    """Piece ids of every document, with a digest of the text that they decode to."""
+    encoded = pieces.encode(table(spark, folder, "documents"), piece_model())
+    return pieces.decode(encoded, piece_model()).select("doc_id", "ids", F.sha2("text", 256).alias("text_sha256"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
