@@ -1,10 +1,10 @@
 """Fingerprints that follow a text's edit distance, as plain column expressions.
 
-A text is seen as its word pairs, each numbered by how often it occurred before.
+A text is seen as its runs of three words, each numbered by how often it occurred before.
 Their hashes lie on a ring.  Each of 64 hash orders starts at another point of the
-ring and selects its two minimal numbered pairs; these are hashed together in the
+ring and selects its two minimal numbered runs; these are hashed together in the
 order in which the text has them.  Two texts therefore agree in such a value
-if they share both pairs and have them in the same order.  The share of equal
+if they share both runs and have them in the same order.  The share of equal
 values estimates how much of the texts is alike.
 """
 
@@ -70,8 +70,8 @@ def _signature(ring: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """64 whole numbers that equal texts share, and similar texts in part.
 
-    Words end at spaces and the control characters 9 to 13.  The last word pairs
-    with the end of the text.  A null text and one without words have an empty fingerprint.
+    Words end at spaces and the control characters 9 to 13.  The runs of the last two
+    words are cut short by the end of the text.  A null text and one without words have an empty fingerprint.
     """
     inner = F.btrim(text.cast("string"), F.lit(SPACES))
     words = F.split(inner, f"[{SPACES}]+")
