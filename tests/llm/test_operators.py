@@ -240,3 +240,35 @@ def test_encoded_documents_carry_a_digest_of_their_decoded_text(spark, documents
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: r.text_sha256 for r in queries.encoded_documents(spark, str(tmp_path)).collect()}
     assert found == {i: sha256((t or "").encode()).hexdigest() for i, t in texts.items()}
+
+
+def test_pipeline_stages_tell_rows_with_one_id_apart(spark, tmp_path):
+    """Ids that are null or repeat, exact copies, one id with two texts, and columns named like helpers."""
+    import corpus_pipeline
+    rng = random.Random(12)
+    base, shared = words(rng, 150), words(rng, 60)
+    text = " ".join(base)
+    near = " ".join([*base[:149], "changed"])
+    longer = " ".join(words(rng, 90) + shared + words(rng, 90))
+    again = " ".join(words(rng, 30) + shared)
+    other = " ".join(words(rng, 9))
+    rows = [(1, text), (1, text), (2, near), (2, other), (3, longer), (4, again), (4, "short one"), (None, " ".join(words(rng, 12))), (None, "..."),
+            (5, None), (6, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", "mine", b"mine") for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, spans string, blob_id binary")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    got = []
+    for at, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "lang", "source", "spans", "blob_id"]
+        docs.write.parquet(f"{tmp_path}/{at}")
+        docs = spark.read.parquet(f"{tmp_path}/{at}")
+        got.append(sorted(map(str, ((r.doc_id, r.text) for r in docs.collect()))))
+        assert {(r.spans, bytes(r.blob_id)) for r in docs.collect()} == {("mine", b"mine")}
+    known = [r for r in rows if r[1] not in (None, "", "...")]
+    assert got[0] == sorted(map(str, known))
+    assert got[1] == sorted(map(str, [r for r in known if r[1] != near][1:]))
+    assert len(got[2]) == len(got[1]) and len(set(got[2]) & set(got[1])) == len(got[1]) - 1
+    assert sum(" ".join(shared) in x for x in got[2]) == 1
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).select("doc_id").distinct().count() == 5

@@ -34,11 +34,13 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
 from tripmart.llm.hashing import mix, shingles
-from tripmart.llm.tables import stored, texts, with_ids
+from tripmart.llm.tables import joined_small, stored, texts, with_ids
 
 SKETCH_SLOTS = 1 << 20
 _BLOCKS = 64
+_TASKS = 256  # counts of so many tasks are added up at once
 _LONG = 64  # sets above this size index single shingles only
+_FIRST = 8
 _MARK_BITS = 2048
 _BRIEF_BITS = 1024
 _BRIEF = 1024  # sets up to this size carry a smaller bitmap along with their keys
@@ -74,8 +76,9 @@ def count_sketch(docs: DataFrame, words: int) -> np.ndarray:
         return pa.table({"block": group.column("block").slice(0, 1),
                          "counts": pa.array([np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()], pa.binary())})
 
-    rows = (docs.mapInArrow(count, "block int, counts binary")
-            .groupBy("block").applyInArrow(add, "block int, counts binary").collect())
+    shape = "block int, counts binary"
+    some = docs.mapInArrow(count, shape).withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS))
+    rows = some.groupBy("block", "tasks").applyInArrow(add, shape).groupBy("block").applyInArrow(add, shape).collect()
     if not rows:
         return np.zeros(SKETCH_SLOTS, dtype=np.uint32)
     return np.concatenate([np.frombuffer(r.counts, dtype=np.uint32) for r in sorted(rows, key=lambda r: r.block)])
@@ -190,19 +193,24 @@ def _possible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose bitmaps leave room for enough shared shingles."""
     of = lambda name: index.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                                    F.col("marks").alias(f"marks_{name}"))
-    return (pairs.join(of("a"), "a").join(of("b"), "b")
+    known = stored(joined_small(of("b"), pairs, "b"), "marked-pairs")
+    return (joined_small(of("a"), known, "a")
             .where(_room(F.col("n_a"), F.col("marks_a"), F.col("n_b"), F.col("marks_b"), percent)).select("a", "b"))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, index: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough, by their whole sets."""
-    pairs = stored(_possible(pairs, index, percent), "possible-pairs")
+    """The pairs ``(a, b)`` that are similar enough, by their whole sets.
+
+    A pair goes to the set of its ``b`` first, so that a document in many pairs, always
+    their ``a``, meets each of them in a join that splits hot keys.
+    """
+    pairs = stored(_possible(stored(pairs, "pairs"), index, percent), "possible-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(_sets(with_ids(docs, ids), words), "shingle-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (joined_small(right, pairs, "b").join(left, "a")
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
@@ -216,7 +224,8 @@ def _across(postings: DataFrame, near: DataFrame, index: DataFrame, percent: int
 
     The words of one copied passage give many keys with the same documents.
     One key of each such set, known by its size, ends and sums of hashed ids,
-    yields all their pairs.
+    yields all their pairs.  Near copies still share many keys: every document carries its
+    ``_FIRST`` smallest ones, and a key is passed over if a smaller one there yields the pair.
     """
     placed = (postings.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
@@ -231,14 +240,18 @@ def _across(postings: DataFrame, near: DataFrame, index: DataFrame, percent: int
     placed = stored(placed.join(mixed.select("key", "main"), "key").where("doc_id != hub"), "placed-keys")
     held = postings.groupBy("doc_id").agg(F.count("*").alias("held"))
     facts = index.select("doc_id", F.col("n_shingles").alias("n"), "last", "brief").distinct()
-    placed = stored(placed.join(held, "doc_id").join(facts, "doc_id"), "mixed-keys")
+    by_key = Window.partitionBy("doc_id").orderBy("key")
+    first = (placed.select("doc_id", "key", F.row_number().over(by_key).alias("place")).where(F.col("place") <= _FIRST)
+             .groupBy("doc_id").agg(F.collect_list("key").alias("first")))
+    placed = stored(placed.join(held, "doc_id").join(first, "doc_id").join(facts, "doc_id"), "mixed-keys")
     apart = placed.where("component != main").select(
-        "key", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "last", "held", "component", "brief")))
+        "key", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "last", "held", "component", "brief", "first")))
     least = f"ceil({percent} * (n + n_b) / {100 + percent}) - ceil({percent} * {{n}} / 100) + 1"
     enough = (f"n <= {_LONG} or n_b <= {_LONG} or (last <= last_b and held >= {least.format(n='n')})"
               f" or (last_b <= last and held_b >= {least.format(n='n_b')})")
     return (placed.join(apart, "key")
             .where("component != component_b and (component = main or doc_id < doc_id_b)")
+            .where("not exists(first, k -> k < key and array_contains(first_b, k))")
             .where(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)").where(enough)
             .where(F.coalesce(_room(F.col("n"), F.col("brief"), F.col("n_b"), F.col("brief_b"), percent), F.lit(True)))
             .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct())

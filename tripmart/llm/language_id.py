@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.hashing import mix
@@ -128,6 +128,19 @@ def mixture(text: str | None, model: np.ndarray, penalty: float = 2.0) -> dict[i
     return dict(zip(langs.tolist(), share.tolist()))
 
 
+def language(text: Column, languages: list[str], model: np.ndarray, penalty: float = 2.0) -> Column:
+    """The leading language of each text, as ``identify`` finds it, in a column to filter rows by."""
+    shared = SparkSession.active().sparkContext.broadcast((languages, model))
+
+    @F.arrow_udf("string")
+    def leading(texts: pa.Array) -> pa.Array:
+        names, table = shared.value
+        found = (mixture(t.as_py(), table, penalty) for t in texts)
+        return pa.array([names[max(m, key=m.get)] if m else UNKNOWN for m in found], pa.string())
+
+    return leading(text.cast("string"))
+
+
 def identify(docs: DataFrame, languages: list[str], model: np.ndarray, id_col: str = "doc_id", text_col: str = "text",
              penalty: float = 2.0) -> DataFrame:
     """``(doc_id, lang_pred, score, languages)``: leading language, its proportion, and all proportions.

@@ -23,7 +23,7 @@ from tripmart.llm import (
     vector_dedup,
     vector_search,
 )
-from tripmart.llm.tables import BROADCAST_IDS, stored, table
+from tripmart.llm.tables import small, stored, table
 
 
 def document_similarity_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,9 +88,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like the labelled good ones than like the corpus."""
     docs = table(spark, folder, "documents")
-    good = table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("is_good"))
-    docs = docs.join(F.broadcast(good) if good.count() <= BROADCAST_IDS else good, "doc_id", "left")
-    return lm_scoring.cross_entropy_difference(docs, docs.is_good)
+    good = table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("labelled_good"))
+    docs = docs.select("doc_id", "text").join(small(good), "doc_id", "left")
+    return lm_scoring.cross_entropy_difference(docs, docs.labelled_good)
 
 
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:

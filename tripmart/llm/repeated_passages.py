@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.hashing import windows, words_of
-from tripmart.llm.tables import BROADCAST_IDS, joined_small, stored, texts
+from tripmart.llm.tables import joined_small, small, stored, texts
 
 RUN = 16
 
@@ -177,29 +177,31 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the removable passages cut from their texts; other columns stay as they are."""
-    cuts = passages.where(F.size("removable") > 0).select(F.col("doc_id").alias("cut_id"), F.col("removable").alias("cuts"))
+    """``docs`` with the removable passages cut from their texts; other columns stay as they are.
 
-    def cut(text: str | None, ranges) -> str | None:
-        if text is None or not ranges:
-            return text
+    ``passages`` is a stored table.  Only texts with cuts leave the JVM.  Ranges
+    that lie beyond the end of a text, as rows that share an id can have, are left out.
+    """
+    ranges = "__cut_ranges"
+    cuts = passages.where(F.size("removable") > 0).select(F.col("doc_id").alias("__cut_id"), F.col("removable").alias(ranges))
+
+    def cut(text: str, first: list[int], stop: list[int]) -> str:
         _, start, end = words_of(text)
         data, out, at = text.encode("utf-8", "replace"), [], 0
-        for r in ranges:
-            out.append(data[at:start[r["first_word"]]])
-            at = end[r["end_word"] - 1]
+        for i, k in zip(first, stop):
+            if k <= len(end):
+                out.append(data[at:start[i]])
+                at = end[k - 1]
         return b"".join([*out, data[at:]]).decode("utf-8")
 
-    def run(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                new = [cut(t, r) for t, r in zip(part.column("text").to_pylist(), part.column("cuts").to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(new, pa.string())], names=["doc", "text"])
-
-    packed = docs.select(F.struct(*docs.columns).alias("doc"), docs[id_col].cast("long").alias("cut_id"),
-                         docs[text_col].cast("string").alias("text"))
-    few = cuts.count() <= BROADCAST_IDS
-    packed = packed.join(F.broadcast(cuts) if few else cuts, "cut_id", "left").select("doc", "text", "cuts")
-    done = packed.mapInArrow(run, packed.select("doc", "text").schema)
-    return done.select(*(F.col("text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns))
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, first: pa.Array, stop: pa.Array) -> pa.Array:
+        return pa.array([None if f is None else cut(t.as_py(), f, e) if t.is_valid else None
+                         for t, f, e in zip(texts, first.to_pylist(), stop.to_pylist())], pa.string())
+
+    text = F.col(text_col).cast("string")
+    found = docs.join(small(cuts), docs[id_col].cast("long") == F.col("__cut_id"), "left")
+    new = without(F.when(F.col(ranges).isNotNull(), text), F.col(ranges)["first_word"], F.col(ranges)["end_word"])
+    return (found.withColumn("__cut_text", new)
+            .withColumn(text_col, F.when(F.col(ranges).isNull(), F.col(text_col)).otherwise(F.col("__cut_text")))
+            .select(*docs.columns))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.storage import new_run_dir
 
-BROADCAST_IDS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -36,17 +37,31 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def _bytes(name: str, kind: T.DataType) -> Column:
+    """About how many bytes a value takes; list items count as numbers of eight bytes."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(name), F.lit(0)) + 16
+    if isinstance(kind, T.ArrayType):
+        fields = len(kind.elementType.fields) if isinstance(kind.elementType, T.StructType) else 1
+        return F.greatest(F.coalesce(F.size(name), F.lit(0)), F.lit(0)) * 8 * fields + 16
+    return F.lit(8)
+
+
+def small(df: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """The stored table ``df``, marked to go to every task if its measured size is at most ``most`` bytes."""
+    size = df.agg(F.sum(sum((_bytes(f.name, f.dataType) for f in df.schema), F.lit(0)).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= most else df
+
+
 def with_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose id is in the distinct ``ids``.
 
-    A list of at most ``BROADCAST_IDS`` ids, counted first, is sent to every
-    task, so that long texts are not shuffled; a longer one is joined by a shuffle.
+    A short list of ids is sent to every task, so that long texts are not
+    shuffled; a longer one is joined by a shuffle.
     """
-    ids = stored(ids, "ids")
-    few = ids.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if few else ids, id_col, "left_semi")
+    return docs.join(small(stored(ids, "ids")), id_col, "left_semi")
 
 
 def joined_small(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Inner join that sends ``right`` to every task if it has at most ``BROADCAST_IDS`` rows, else shuffles both."""
-    return left.join(F.broadcast(right) if right.count() <= BROADCAST_IDS else right, on)
+    """Inner join that sends the stored table ``right`` to every task if it is small, else shuffles both."""
+    return left.join(small(right), on)
