@@ -309,3 +309,81 @@ def lookup_zones(points: DataFrame, zones: DataFrame, index: ZoneIndex,
     exploded = hits.select(*points.columns, F.inline("lookup_hits"))
     names = zones.select("feature_pos", "borough", "zone")
     return exploded.join(names, "feature_pos", "left")
+
+
+# ---------------------------------------------------------------------------
+# The nearest zone of points outside all zones.
+
+# Zones whose distances differ by less than this count as equally near.
+_SAME_DISTANCE = 1e-9
+
+
+def _edge_distance(e, px: Column, py: Column) -> Column:
+    """Planar distance from (px, py) to the edge ``e``."""
+    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+    length = dx * dx + dy * dy
+    along = F.when(length > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((px - e["x1"]) * dx + (py - e["y1"]) * dy) / length)))
+    t = F.coalesce(along, F.lit(0.0))
+    return F.hypot(px - e["x1"] - t * dx, py - e["y1"] - t * dy)
+
+
+def outline_blocks(zones: DataFrame) -> DataFrame:
+    """All zone edges in blocks of neighbouring ones: ``block``, a box around it, one of its vertices, and its edges.
+
+    There are about as many blocks as edges in one, the square root of all edges.
+    """
+    edges = zone_edges(zone_features(zones)).withColumns({"mx": (F.col("x1") + F.col("x2")) / 2, "my": (F.col("y1") + F.col("y2")) / 2})
+    n, x0, x1, y0, y1 = edges.agg(F.count("*"), F.min("mx"), F.max("mx"), F.min("my"), F.max("my")).first()
+    side = max(1, round(n ** 0.25))
+
+    def strip(c: str, low: float | None, high: float | None) -> Column:
+        return F.floor((F.col(c) - F.lit(low)) / F.lit(max((high or 0) - (low or 0), 1e-9)) * side)
+    blocks = edges.groupBy(strip("mx", x0, x1).alias("bx"), strip("my", y0, y1).alias("by")).agg(
+        F.min(F.least("x1", "x2")).alias("west"), F.max(F.greatest("x1", "x2")).alias("east"),
+        F.min(F.least("y1", "y2")).alias("south"), F.max(F.greatest("y1", "y2")).alias("north"),
+        F.min(F.struct("x1", "y1")).alias("vertex"),
+        F.collect_list(F.struct("x1", "y1", "x2", "y2", "feature_pos", "location_id")).alias("edges"))
+    return materialize(blocks.select((F.col("bx") * (side + 1) + F.col("by")).alias("block"), "west", "east", "south", "north",
+                                     F.col("vertex.x1").alias("vx"), F.col("vertex.y1").alias("vy"), "edges"))
+
+
+def nearest_zone(points: DataFrame, zones: DataFrame, lon: str, lat: str,
+                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """``points`` with ``nearest_location_id`` and ``distance`` to the nearest edge of any zone, in degrees.
+
+    Each distinct point is first held against the boxes around blocks of
+    edges.  A block whose box is farther away than a known vertex of another one cannot
+    have the nearest edge, so a point is compared with the edges of a few blocks only,
+    however far from all zones it lies.  Only the boxes, about the square root of
+    the number of edges, pass through the driver.  Of equally near zones the first in file
+    order counts.  Both columns are NULL for a NULL coordinate and without any zone.
+    """
+    blocks = outline_blocks(zones)
+    boxes = blocks.drop("edges").collect()
+    if not boxes:
+        return points.withColumns({"nearest_location_id": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
+    known = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in r.asDict().items())) for r in boxes))
+    px, py = F.col("px"), F.col("py")
+
+    def gap(box) -> Column:
+        zero = F.lit(0.0)
+        return F.hypot(F.greatest(box["west"] - px, zero, px - box["east"]), F.greatest(box["south"] - py, zero, py - box["north"]))
+    places = points.select((F.col(lon) + 0.0).alias("px"), (F.col(lat) + 0.0).alias("py")).where("px is not null and py is not null").distinct()
+    reach = F.array_min(F.transform(known, lambda b: F.hypot(px - b["vx"], py - b["vy"])))
+    near = places.withColumn("reach", reach).select("px", "py", F.explode(F.transform(
+        F.filter(known, lambda b: gap(b) <= F.col("reach") + 2 * _SAME_DISTANCE), lambda b: b["block"])).alias("block"))
+
+    edge_bytes = 48 * (blocks.agg(F.sum(F.size("edges"))).first()[0] or 0)
+    edges = blocks.select("block", "edges")
+    found = near.join(F.broadcast(edges) if edge_bytes <= max_broadcast_bytes else edges, "block").select("px", "py", F.transform(
+        "edges", lambda e: F.struct(_edge_distance(e, px, py).alias("distance"), e["feature_pos"].alias("feature_pos"),
+                                    e["location_id"].alias("location_id"))).alias("found"))
+
+    def nearest_of(c: str) -> Column:
+        return F.filter(c, lambda f: f["distance"] <= F.array_min(c)["distance"] + _SAME_DISTANCE)
+    best = (found.select("px", "py", nearest_of("found").alias("found")).groupBy("px", "py")
+            .agg(F.flatten(F.collect_list("found")).alias("found"))
+            .select("px", "py", F.array_min("found")["distance"].alias("distance"), F.array_min(F.transform(
+                nearest_of("found"), lambda f: F.struct(f["feature_pos"], f["location_id"].alias("id"))))["id"].alias("nearest_location_id")))
+    joined = points.join(best, (F.col(lon) == F.col("px")) & (F.col(lat) == F.col("py")), "left")
+    return joined.select(*(points[c] for c in points.columns), "nearest_location_id", "distance")

@@ -35,6 +35,17 @@ def assign_trip_zones(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("layout", *_POINT_COLS, "pickup_location_id", "dropoff_location_id")
 
 
+def nearest_zone_for_unzoned_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest zone, and the distance to it in degrees, of every 2010 and 2014 trip end that lies in no zone."""
+    end = lambda name: F.struct(F.lit(name).alias("trip_end"), F.col(f"{name}_longitude").alias("longitude"),
+                                F.col(f"{name}_latitude").alias("latitude"), F.col(f"{name}_location_id").alias("zone_id"))
+    ends = (assign_trip_zones(spark, folder)
+            .select("layout", "source_file", "pickup_datetime", F.inline(F.array(end("pickup"), end("dropoff"))))
+            .where("longitude is not null and latitude is not null and zone_id is null").drop("zone_id"))
+    found = spatial.nearest_zone(ends, read_input(spark, folder, "zones"), "longitude", "latitude")
+    return found.select("layout", "source_file", "pickup_datetime", "trip_end", "longitude", "latitude", "nearest_location_id", "distance")
+
+
 def lookup_all_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Every zone feature containing each distinct pickup point, with its names."""
     points = (older_trip_points(spark, folder)

@@ -8,7 +8,7 @@ is a new spec, not new code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -132,6 +132,13 @@ FEED_2014 = FeedSpec(2014, RAW_2014, "yellow_tripdata_2014-*", coordinates=PICKU
 FEED_2019 = FeedSpec(2019, RAW_2019, "yellow_tripdata_2019-*", renames=ZONED_RENAMES,
                      bronze_renames=BRONZE_ZONED_RENAMES)
 
+def text_codes(feed: FeedSpec) -> FeedSpec:
+    """``feed`` with vendor and payment codes as text, the way files hold them."""
+    fields = [T.StructField(f.name, S if f.name in ("vendor_id", "VendorID", "payment_type") else f.dataType)
+              for f in feed.raw_schema]
+    return replace(feed, raw_schema=T.StructType(fields))
+
+
 FEEDS = {2010: FEED_2010, 2014: FEED_2014, 2019: FEED_2019}
 
 # Names a landing header must carry, per layout year, in order.
