@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import codes
 from tripmart.operators.ids import add_surrogate_id
 from tripmart.schemas import FACT_COLUMNS
+from tripmart.storage import materialize
 
 
 # Per-trip dimensions -------------------------------------------------------
@@ -71,32 +72,34 @@ def dim_location(zones: DataFrame) -> DataFrame:
 
 # Reports -------------------------------------------------------------------
 
+def star_sums(fact: DataFrame, *keys: str) -> DataFrame:
+    """Trips, fares and tips by pickup year and codes, and by ``keys`` if given; such rows can be merged."""
+    return (fact.groupBy(*keys, F.year("pickup_datetime").alias("year"), "vendor_id", "payment_type")
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_sum"), F.sum("tip_amount").alias("tip_sum")))
+
+
+def merged_star_sums(sums: DataFrame, dim_vendor: DataFrame | None = None, dim_payment: DataFrame | None = None) -> DataFrame:
+    """The star report from rows of ``star_sums``, joined to the keyed dimensions of vendors and payments.
+
+    Dimensions that are not given are built from the codes in ``sums``.  Codes
+    sharing a label are merged; NULL is a group like any other.
+    """
+    dim_vendor = dim_vendor_keyed(sums) if dim_vendor is None else dim_vendor
+    dim_payment = dim_payment_keyed(sums) if dim_payment is None else dim_payment
+    return (sums.join(dim_vendor, "vendor_id", "left").join(dim_payment, "payment_type", "left")
+            .groupBy("year", "vendor", "payment_label")
+            .agg(F.sum("trips").alias("trips"), F.sum("fare_sum").alias("fare_sum"), F.sum("tip_sum").alias("tip_sum")))
+
+
 def star_report(fact: DataFrame, dim_vendor: DataFrame | None = None,
                 dim_payment: DataFrame | None = None) -> DataFrame:
     """Trips, fares and tips by pickup year, vendor name and payment label.
 
     The fact is aggregated by code first (partial aggregation before the
-    shuffle), so only a few hundred rows remain.  Given keyed dimensions,
-    those rows are joined to them; without, each code is labelled by the
-    code book the keyed dimensions are built from, which gives the same
-    labels with no join.  Codes sharing a label are then merged; NULL is a
-    group like any other.
+    shuffle), so only a few hundred rows are stored, joined to the keyed
+    dimensions and merged.
     """
-    by_code = (fact.groupBy(F.year("pickup_datetime").alias("year"), "vendor_id", "payment_type")
-               .agg(F.count(F.lit(1)).alias("trips"),
-                    F.sum("fare_amount").alias("fare_sum"),
-                    F.sum("tip_amount").alias("tip_sum")))
-    if dim_vendor is None:
-        labelled = by_code.withColumn("vendor", codes.label_vendor("vendor_id"))
-    else:
-        labelled = by_code.join(dim_vendor, "vendor_id", "left")
-    if dim_payment is None:
-        labelled = labelled.withColumn("payment_label", codes.label_payment("payment_type"))
-    else:
-        labelled = labelled.join(dim_payment, "payment_type", "left")
-    return (labelled.groupBy("year", "vendor", "payment_label")
-            .agg(F.sum("trips").alias("trips"), F.sum("fare_sum").alias("fare_sum"),
-                 F.sum("tip_sum").alias("tip_sum")))
+    return merged_star_sums(materialize(star_sums(fact)), dim_vendor, dim_payment)
 
 
 def attach_zone_names(df: DataFrame, locations: DataFrame, id_col: str, prefix: str) -> DataFrame:
