@@ -161,3 +161,23 @@ def test_random_concave_polygons_match_exact_ray_cast(spark, seed, cell):
                 want = 10 + n
                 break
         assert got[i] == want, (seed, i, x, y)
+
+
+def test_index_of_a_large_zone_grows_with_its_outline(spark):
+    """A made-up diamond of 10 degrees with a hole, over a small zone; points on a grid against the closed form."""
+    import json
+    diamond = [[5, 0], [10, 5], [5, 10], [0, 5], [5, 0]]
+    hole = [[5, 4], [6, 5], [5, 6], [4, 5], [5, 4]]
+    square = [[2, 5], [2.1, 5], [2.1, 5.1], [2, 5.1], [2, 5]]
+    zones = spark.createDataFrame(
+        [(0, "7", json.dumps({"type": "Polygon", "coordinates": [square]})),
+         (1, "8", json.dumps({"type": "Polygon", "coordinates": [diamond, hole]}))], "feature_pos long, location_i string, geometry string") \
+        .selectExpr("*", "'b' as borough", "'z' as zone")
+    index = spatial.build_zone_index(zones)
+    assert len(index.levels) > 1 and index.cell_count < 600_000  # 10 by 10 degrees hold 26 million of the smallest cells
+    points = [(x * 0.0937 + 0.0011, y * 0.0871 + 0.0013) for x in range(-4, 112) for y in range(-4, 118)]
+    found = spatial.assign_zone(spark.createDataFrame(points, "x double, y double"), index, "x", "y", "zone_id").collect()
+    for r in found:
+        away = abs(r.x - 5) + abs(r.y - 5)
+        want = 7 if 2 < r.x < 2.1 and 5 < r.y < 5.1 else 8 if 1 < away < 5 else None
+        assert r.zone_id == want, r

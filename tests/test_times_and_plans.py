@@ -42,7 +42,12 @@ def test_skipped_clock_hour_is_kept_as_written(spark, new_york):
     assert key == f"0|2019-03-10 02:30:00|{file}"
 
 
-@pytest.mark.parametrize("job", [report_plans.star_report, report_plans.hourly_demand_profile,
+def test_star_report_joins_the_keyed_dimensions_and_no_zone(spark, data_root):
+    plan = report_plans.star_report(spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2 and "candidates" not in plan
+
+
+@pytest.mark.parametrize("job", [report_plans.hourly_demand_profile,
                                  report_plans.airport_trips_by_month, quality.implausible_trips])
 def test_jobs_without_zones_join_no_zone_index(spark, data_root, job):
     plan = job(spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()

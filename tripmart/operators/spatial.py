@@ -24,6 +24,10 @@ a grid index once, with Spark:
 3. The index has one row per cell with its candidate features sorted by
    file position.
 
+A feature whose bounding box holds too many cells starts with larger ones:
+only those that its outline meets are divided, so the index of a country
+grows with its outline, not with its area.
+
 Points are keyed by their cell and left-joined to the index; since cells are
 unique the join never multiplies rows, and the trip side is never shuffled
 when the index is broadcast.  The containment test is a handful of
@@ -36,6 +40,7 @@ number of trips, and it is measured before it is broadcast.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +49,11 @@ from tripmart.storage import materialize
 
 # Default cell edge in degrees (about 200 m at 40 degrees north).
 DEFAULT_CELL_SIZE = 1.0 / 512
+# A cell of one level is this many cells of the level below wide.
+_LEVEL_STEP = 16
+_MAX_LEVEL = 4
+# Features with more cells than this in their bounding box start at a higher level.
+MAX_BOX_CELLS = 1 << 16
 # Slack in degrees around cells and bands, far above double rounding error.
 _MARGIN_FACTOR = 1e-6
 # Largest index we broadcast; above this the join becomes a shuffle join.
@@ -134,8 +144,9 @@ def candidate_contains(c, px: Column, py: Column) -> Column:
 class ZoneIndex:
     """A materialized grid index over zone features.
 
-    ``cells`` has columns ``cx int, cy int, candidates array<struct<
-    feature_pos, location_id, interior, edges>>`` sorted by feature_pos.
+    ``cells`` has columns ``level int, cx int, cy int, candidates array<struct<
+    feature_pos, location_id, interior, edges>>`` sorted by feature_pos.  ``levels``
+    are those that occur; cells of level 0 are ``cell_size`` degrees wide.
     """
 
     cells: DataFrame
@@ -143,6 +154,7 @@ class ZoneIndex:
     edge_count: int
     cell_count: int
     candidate_count: int
+    levels: tuple[int, ...] = (0,)
 
     @property
     def estimated_bytes(self) -> int:
@@ -180,17 +192,13 @@ def _segment_meets_box(x1, y1, x2, y2, bx0, by0, bx1, by1) -> Column:
     return overlap & ~all_pos & ~all_neg
 
 
-def build_zone_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> ZoneIndex:
-    """Build and materialize the grid index of a zones table.
+def _classified(cells: DataFrame, edges: DataFrame, s: float) -> DataFrame:
+    """``cells`` of features, ``s`` degrees wide, that are not outside of them.
 
-    ``zones`` has feature_pos, location_i and geometry (GeoJSON text).
-    Features with NULL or unreadable geometry never contain a point.
+    Adds ``boundary``, whether an edge of the feature meets the cell, and
+    ``east``, the edges that a ray cast east from the cell can cross.
     """
-    s = float(cell_size)
     m = s * _MARGIN_FACTOR
-    edges = zone_edges(zone_features(zones)).select(
-        "feature_pos", "location_id", "x1", "y1", "x2", "y2",
-        F.greatest("x1", "x2").alias("exmax"))
 
     def lo(v):
         return F.floor((v - F.lit(m)) / F.lit(s)).cast("int")
@@ -198,16 +206,22 @@ def build_zone_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) ->
     def hi(v):
         return F.floor((v + F.lit(m)) / F.lit(s)).cast("int")
 
-    # Edges of each feature grouped by row of cells (band) they reach.
-    bands = (edges
-             .withColumn("cy", F.explode(F.sequence(lo(F.least("y1", "y2")), hi(F.greatest("y1", "y2")))))
-             .groupBy("feature_pos", "cy")
-             .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2", "exmax")).alias("band")))
-
-    # Cells some edge meets, with the cell box widened by the margin.
-    touched = (edges
-               .withColumn("cx", F.explode(F.sequence(lo(F.least("x1", "x2")), hi(F.col("exmax")))))
-               .withColumn("cy", F.explode(F.sequence(lo(F.least("y1", "y2")), hi(F.greatest("y1", "y2")))))
+    # Edges of each feature by row of cells (band) they reach.
+    rows = edges.withColumn("cy", F.explode(F.sequence(lo(F.least("y1", "y2")), hi(F.greatest("y1", "y2")))))
+    bands = rows.groupBy("feature_pos", "cy").agg(F.collect_list(F.struct("x1", "y1", "x2", "y2", "exmax")).alias("band"))
+
+    # Cells some edge meets, with the cell box widened by the margin.  Only the
+    # part of an edge within a row gives cells there, so a long edge gives few.
+    dy = F.col("y2") - F.col("y1")
+
+    def x_at(y) -> Column:
+        inside = F.greatest(F.least("y1", "y2"), F.least(F.greatest("y1", "y2"), y))
+        x = F.when(dy != 0, F.col("x1") + (inside - F.col("y1")) / dy * (F.col("x2") - F.col("x1")))
+        return F.greatest(F.least("x1", "x2"), F.least(F.greatest("x1", "x2"), x))
+    bottom, top = x_at(F.col("cy") * s - m), x_at((F.col("cy") + 1) * s + m)
+    west = F.when(dy != 0, F.least(bottom, top)).otherwise(F.least("x1", "x2"))
+    east = F.when(dy != 0, F.greatest(bottom, top)).otherwise(F.col("exmax"))
+    touched = (rows.withColumn("cx", F.explode(F.sequence(lo(west), hi(east))))
                .where(_segment_meets_box(
                    F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"),
                    F.col("cx") * s - m, F.col("cy") * s - m,
@@ -215,42 +229,70 @@ def build_zone_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) ->
                .select("feature_pos", "cx", "cy").distinct()
                .withColumn("boundary", F.lit(True)))
 
-    # Every cell of each feature's bounding box.
+    x0 = F.col("cx") * s
+    return (cells.join(touched, ["feature_pos", "cx", "cy"], "left")
+            .join(bands, ["feature_pos", "cy"], "left")
+            .withColumn("boundary", F.coalesce("boundary", F.lit(False)))
+            .withColumn("band", F.coalesce("band", F.array()))
+            .withColumn("east", F.filter("band", lambda e: e["exmax"] >= x0 - F.lit(m)))
+            .where(F.col("boundary") | odd_crossings(F.col("east"), (F.col("cx") + 0.5) * s, (F.col("cy") + 0.5) * s)))
+
+
+def build_zone_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> ZoneIndex:
+    """Build and materialize the grid index of a zones table.
+
+    ``zones`` has feature_pos, location_i and geometry (GeoJSON text).
+    Features with NULL or unreadable geometry never contain a point.
+    """
+    s = float(cell_size)
+    edges = zone_edges(zone_features(zones)).select(
+        "feature_pos", "location_id", "x1", "y1", "x2", "y2",
+        F.greatest("x1", "x2").alias("exmax"))
     boxes = edges.groupBy("feature_pos", "location_id").agg(
         F.min(F.least("x1", "x2")).alias("bx0"), F.max("exmax").alias("bx1"),
         F.min(F.least("y1", "y2")).alias("by0"), F.max(F.greatest("y1", "y2")).alias("by1"))
-    box_cells = (boxes
-                 .withColumn("cx", F.explode(F.sequence(lo(F.col("bx0")), hi(F.col("bx1")))))
-                 .withColumn("cy", F.explode(F.sequence(lo(F.col("by0")), hi(F.col("by1")))))
-                 .select("feature_pos", "location_id", "cx", "cy"))
 
-    x0 = F.col("cx") * s
-    classified = (box_cells
-                  .join(touched, ["feature_pos", "cx", "cy"], "left")
-                  .join(bands, ["feature_pos", "cy"], "left")
-                  .withColumn("band", F.coalesce("band", F.array()))
-                  .withColumn("east", F.filter("band", lambda e: e["exmax"] >= x0 - F.lit(m))))
-    centre_x = (F.col("cx") + 0.5) * s
-    centre_y = (F.col("cy") + 0.5) * s
-    is_boundary = F.coalesce(F.col("boundary"), F.lit(False))
-    kept = (classified
-            .where(is_boundary | odd_crossings(F.col("east"), centre_x, centre_y))
-            .select("cx", "cy", F.struct(
-                "feature_pos", "location_id",
-                (~is_boundary).alias("interior"),
-                F.when(is_boundary, F.transform(
-                    "east", lambda e: F.struct(e["x1"].alias("x1"), e["y1"].alias("y1"),
-                                               e["x2"].alias("x2"), e["y2"].alias("y2"))))
-                .otherwise(F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>"))
-                .alias("edges")).alias("c")))
-    cells = kept.groupBy("cx", "cy").agg(F.array_sort(F.collect_list("c")).alias("candidates"))
-    cells = materialize(cells)
+    def span(low: str, high: str, size: float) -> Column:
+        m = F.lit(size * _MARGIN_FACTOR)
+        return F.sequence(F.floor((F.col(low) - m) / size).cast("int"), F.floor((F.col(high) + m) / size).cast("int"))
+
+    width, height = F.col("bx1") - F.col("bx0"), F.col("by1") - F.col("by0")
+    level = F.lit(_MAX_LEVEL)
+    for k in range(_MAX_LEVEL - 1, -1, -1):
+        size = s * _LEVEL_STEP ** k
+        level = F.when((width / size + 1) * (height / size + 1) <= MAX_BOX_CELLS, k).otherwise(level)
+    boxes = materialize(boxes.withColumn("level", level))
+
+    kept, divided = [], None
+    for k in range(boxes.agg(F.max("level")).first()[0] or 0, -1, -1):
+        size = s * _LEVEL_STEP ** k
+        cells = (boxes.where(F.col("level") == k)
+                 .withColumn("cx", F.explode(span("bx0", "bx1", size))).withColumn("cy", F.explode(span("by0", "by1", size)))
+                 .select("feature_pos", "location_id", "cx", "cy"))
+        found = _classified(cells if divided is None else cells.union(divided), edges, size)
+        if k:
+            found = materialize(found)
+            within = F.sequence(F.lit(0), F.lit(_LEVEL_STEP - 1))
+            divided = (found.where("boundary").withColumn("dx", F.explode(within)).withColumn("dy", F.explode(within))
+                       .select("feature_pos", "location_id", (F.col("cx") * _LEVEL_STEP + F.col("dx")).alias("cx"),
+                               (F.col("cy") * _LEVEL_STEP + F.col("dy")).alias("cy")))
+            found = found.where("not boundary")
+        kept.append(found.select(F.lit(k).alias("level"), "cx", "cy", F.struct(
+            "feature_pos", "location_id",
+            (~F.col("boundary")).alias("interior"),
+            F.when(F.col("boundary"), F.transform(
+                "east", lambda e: F.struct(e["x1"].alias("x1"), e["y1"].alias("y1"),
+                                           e["x2"].alias("x2"), e["y2"].alias("y2"))))
+            .otherwise(F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>"))
+            .alias("edges")).alias("c")))
+    cells = materialize(reduce(DataFrame.union, kept).groupBy("level", "cx", "cy")
+                        .agg(F.array_sort(F.collect_list("c")).alias("candidates")))
     stats = cells.select(
         F.count(F.lit(1)).alias("cells"),
         F.coalesce(F.sum(F.size("candidates")), F.lit(0)).alias("candidates"),
         F.coalesce(F.sum(F.aggregate("candidates", F.lit(0), lambda a, c: a + F.size(c["edges"]))),
-                   F.lit(0)).alias("edges")).first()
-    return ZoneIndex(cells, s, int(stats["edges"]), int(stats["cells"]), int(stats["candidates"]))
+                   F.lit(0)).alias("edges"), F.collect_set("level").alias("levels")).first()
+    return ZoneIndex(cells, s, int(stats["edges"]), int(stats["cells"]), int(stats["candidates"]), tuple(sorted(stats["levels"])) or (0,))
 
 
 def _probe(df: DataFrame, index: ZoneIndex, lon: str, lat: str, tag: str,
@@ -261,14 +303,21 @@ def _probe(df: DataFrame, index: ZoneIndex, lon: str, lat: str, tag: str,
     pickup and drop-off probes of one query plan the same broadcast and
     adaptive execution sends the index to the executors once.
     """
-    cx, cy = cell_of(F.col(lon), F.col(lat), index.cell_size)
-    kx, ky = f"__{tag}_cx", f"__{tag}_cy"
-    ix, iy, cand = "__zone_cx", "__zone_cy", "__zone_cand"
-    keyed = df.withColumns({kx: cx, ky: cy})
-    right = index.for_join(max_broadcast_bytes).select(
-        F.col("cx").alias(ix), F.col("cy").alias(iy), F.col("candidates").alias(cand))
-    joined = keyed.join(right, (F.col(kx) == F.col(ix)) & (F.col(ky) == F.col(iy)), "left")
-    return joined.drop(kx, ky, ix, iy), cand
+    cand, found = "__zone_cand", []
+    for level in index.levels:
+        cx, cy = cell_of(F.col(lon), F.col(lat), index.cell_size * _LEVEL_STEP ** level)
+        kx, ky = f"__{tag}_cx", f"__{tag}_cy"
+        ix, iy, name = "__zone_cx", "__zone_cy", cand if level == index.levels[0] else f"{cand}_{level}"
+        right = index.for_join(max_broadcast_bytes).where(F.col("level") == level) if len(index.levels) > 1 \
+            else index.for_join(max_broadcast_bytes)
+        right = right.select(F.col("cx").alias(ix), F.col("cy").alias(iy), F.col("candidates").alias(name))
+        df = (df.withColumns({kx: cx, ky: cy}).join(right, (F.col(kx) == F.col(ix)) & (F.col(ky) == F.col(iy)), "left")
+              .drop(kx, ky, ix, iy))
+        found.append(name)
+    if len(found) > 1:
+        every = F.array_sort(F.concat(*(F.coalesce(c, F.array()) for c in found)))
+        df = df.withColumn(cand, every).drop(*found[1:])
+    return df, cand
 
 
 def assign_zone(df: DataFrame, index: ZoneIndex, lon: str, lat: str, out: str,

@@ -11,9 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import spatial
-from tripmart.plans.layers import raw_trips, zone_index
-from tripmart.sources.tables import read_input
+from tripmart.operators import conform, spatial
+from tripmart.plans.layers import raw_trips, silver_union, write_silver, zone_index
+from tripmart.plans.loads import publish, published
+from tripmart.schemas import FEEDS
+from tripmart.sources.tables import overwrite_table, read_input
 
 _POINT_COLS = ("source_file", "pickup_datetime", "pickup_longitude", "pickup_latitude",
                "dropoff_longitude", "dropoff_latitude")
@@ -163,3 +165,37 @@ def zone_index_stats(spark: SparkSession, folder: str, cell_sizes=(1 / 128, 1 /
         rows.append((float(size), idx.cell_count, idx.candidate_count, idx.edge_count, idx.estimated_bytes))
     return spark.createDataFrame(
         rows, "cell_size double, cells bigint, candidates bigint, edges bigint, estimated_bytes bigint")
+
+
+_CHANGED = ("file_name", "pickup_datetime", "old_pickup_location_id", "new_pickup_location_id",
+            "old_dropoff_location_id", "new_dropoff_location_id")
+
+
+def changed_zones(bronze: DataFrame, year: int, old: spatial.ZoneIndex, new: spatial.ZoneIndex) -> DataFrame:
+    """Trips of one layout with coordinates that have another zone id at either end under the new zones."""
+    df = bronze.where(conform.valid_amounts())
+    same = F.lit(True)
+    for lon, lat, out in FEEDS[year].coordinates:
+        df = spatial.assign_zone(spatial.assign_zone(df, old, lon, lat, f"old_{out}"), new, lon, lat, f"new_{out}")
+        same = same & F.col(f"old_{out}").eqNullSafe(F.col(f"new_{out}"))
+    return df.where(~same).select(*_CHANGED)
+
+
+def apply_zone_file(spark: SparkSession, bronze_by_year: dict, zones: DataFrame, root: str) -> DataFrame:
+    """Build silver under ``root`` with these zones; returns the trips whose zone ids differ from the silver before.
+
+    Silver is stored with the zone file it was built from, so the next zone
+    file is compared with that one, and the same file again changes nothing.  The first call has nothing to
+    compare and returns no rows.  Readers find silver, its zones and the changes in the folder that
+    ``loads.published`` names, always of one zone file.
+    """
+    before = published(spark, root)
+    new = spatial.build_zone_index(zones)
+    old = spatial.build_zone_index(spark.read.parquet(f"{before}/zones")) if before else new
+
+    def write(folder: str) -> None:
+        overwrite_table(zones, f"{folder}/zones")
+        write_silver(silver_union(bronze_by_year, new), f"{folder}/silver")
+        changes = [changed_zones(df, y, old, new) for y, df in bronze_by_year.items() if FEEDS[y].coordinates]
+        overwrite_table(reduce(DataFrame.unionByName, changes), f"{folder}/changes")
+    return spark.read.parquet(f"{publish(spark, root, write)}/changes")
