@@ -157,10 +157,12 @@ _INDEX_CACHE: dict = {}
 
 def zone_index(spark: SparkSession, folder: str,
                cell_size: float = spatial.DEFAULT_CELL_SIZE) -> spatial.ZoneIndex:
-    """The grid index of ``folder``'s zones, built once per session and folder."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), cell_size)
+    """The grid index of ``folder``'s zones, built once per session and version of the zone table."""
+    zones = read_input(spark, folder, "zones")
+    version = zones.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect()
+    key = (spark.sparkContext.applicationId, tuple(sorted(version)), cell_size)
     if key not in _INDEX_CACHE:
-        _INDEX_CACHE[key] = spatial.build_zone_index(read_input(spark, folder, "zones"), cell_size)
+        _INDEX_CACHE[key] = spatial.build_zone_index(zones, cell_size)
     return _INDEX_CACHE[key]
 
 
