@@ -367,6 +367,11 @@ def lookup_zones(points: DataFrame, zones: DataFrame, index: ZoneIndex,
 _SAME_DISTANCE = 1e-9
 
 
+def _once(value: Column, body) -> Column:
+    """``body`` of ``value``, which is computed once although ``body`` uses it for every item of a list."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _edge_distance(e, px: Column, py: Column) -> Column:
     """Planar distance from (px, py) to the edge ``e``."""
     dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
@@ -419,8 +424,8 @@ def nearest_zone(points: DataFrame, zones: DataFrame, lon: str, lat: str,
         return F.hypot(F.greatest(box["west"] - px, zero, px - box["east"]), F.greatest(box["south"] - py, zero, py - box["north"]))
     places = points.select((F.col(lon) + 0.0).alias("px"), (F.col(lat) + 0.0).alias("py")).where("px is not null and py is not null").distinct()
     reach = F.array_min(F.transform(known, lambda b: F.hypot(px - b["vx"], py - b["vy"])))
-    near = places.withColumn("reach", reach).select("px", "py", F.explode(F.transform(
-        F.filter(known, lambda b: gap(b) <= F.col("reach") + 2 * _SAME_DISTANCE), lambda b: b["block"])).alias("block"))
+    near = places.select("px", "py", F.explode(_once(reach, lambda most: F.transform(
+        F.filter(known, lambda b: gap(b) <= most + 2 * _SAME_DISTANCE), lambda b: b["block"]))).alias("block"))
 
     edge_bytes = 48 * (blocks.agg(F.sum(F.size("edges"))).first()[0] or 0)
     edges = blocks.select("block", "edges")
@@ -429,7 +434,8 @@ def nearest_zone(points: DataFrame, zones: DataFrame, lon: str, lat: str,
                                     e["location_id"].alias("location_id"))).alias("found"))
 
     def nearest_of(c: str) -> Column:
-        return F.filter(c, lambda f: f["distance"] <= F.array_min(c)["distance"] + _SAME_DISTANCE)
+        least = F.array_min(F.transform(c, lambda f: f["distance"]))
+        return _once(least, lambda low: F.filter(c, lambda f: f["distance"] <= low + _SAME_DISTANCE))
     best = (found.select("px", "py", nearest_of("found").alias("found")).groupBy("px", "py")
             .agg(F.flatten(F.collect_list("found")).alias("found"))
             .select("px", "py", F.array_min("found")["distance"].alias("distance"), F.array_min(F.transform(
