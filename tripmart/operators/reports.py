@@ -268,3 +268,30 @@ def with_quantile_fences(df: DataFrame, key: str, value: str, reach: float = 1.5
 
 def outside_fences(value: str) -> Column:
     return (F.col(value) < F.col("lower_fence")) | (F.col(value) > F.col("upper_fence"))
+
+
+def shared_ride_potential(trips: DataFrame, locations: DataFrame, minutes: int = 5) -> DataFrame:
+    """Trips per pickup zone and drop-off borough, and the most pairs of them that could share a cab.
+
+    Two trips can share if their pickups are at most ``minutes`` apart; a cab
+    takes two.  Sorted by pickup time, a chain of n trips with no longer gap
+    between neighbours holds exactly floor(n/2) pairs, and no pair reaches
+    across chains.  Trips within one stretch of ``minutes`` always belong to
+    one chain, so only the count and ends of each stretch are sorted: what
+    one task holds of a busy zone is bounded by the calendar, not by its trips.
+    """
+    width = minutes * 60_000_000
+    at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("pickup_datetime"))
+    route = ["pickup_location_id", "dropoff_borough"]
+    boroughs = locations.select(F.col("location_id").alias("dropoff_location_id"), F.col("borough").alias("dropoff_borough"))
+    stretches = (trips.where(F.col("pickup_location_id").isNotNull() & F.col("pickup_datetime").isNotNull())
+                 .join(boroughs.where(F.col("dropoff_borough").isNotNull()), "dropoff_location_id")
+                 .select(*route, at.alias("at"))
+                 .groupBy(*route, F.floor(F.col("at") / width).alias("stretch"))
+                 .agg(_trips(), F.min("at").alias("first"), F.max("at").alias("last")))
+    in_order = Window.partitionBy(*route).orderBy("stretch")
+    apart = F.coalesce(F.col("first") - F.lag("last").over(in_order) > width, F.lit(True))
+    return (stretches.withColumn("starts", apart.cast("int"))
+            .withColumn("chain", F.sum("starts").over(in_order))
+            .groupBy(*route, "chain").agg(F.sum("trips").alias("trips"))
+            .groupBy(*route).agg(F.sum("trips").alias("trips"), F.sum(F.floor(F.col("trips") / 2)).alias("shared_pairs")))

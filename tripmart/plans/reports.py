@@ -135,6 +135,14 @@ def trips_in_progress_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trips_in_progress_by_hour(unzoned_silver(spark, folder))
 
 
+def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """Cab rides saved if trips from one zone to one borough within five minutes were shared.
+
+    Repeated rows count as one trip, so that no trip shares with its own copy.
+    """
+    return reports.shared_ride_potential(silver_of_folder(spark, folder).distinct(), _locations(spark, folder))
+
+
 def fare_per_mile_outliers_by_rate_code(spark: SparkSession, folder: str) -> DataFrame:
     """Trips whose fare per mile lies outside their rate code's fences, to find faulty meters.
 
