@@ -165,17 +165,22 @@ def stream_watermarked_counts(stream: DataFrame, path: str, checkpoint: str, lat
     return _file_sink(agg, path, checkpoint, None)
 
 
-def read_landing_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Whole landing files as they arrive under ``root`` (a landing text table)."""
-    return (spark.readStream.format("text").option("wholetext", "true")
-            .schema(landing.LANDING_TEXT_SCHEMA).load(root))
+def read_landing_stream(spark: SparkSession, root: str, years=landing.LAYOUT_YEARS) -> DataFrame:
+    """Lines of the landing files that arrive under ``root`` (a landing text table), with their split's position."""
+    text = spark.readStream.format("text").schema(landing.LANDING_TEXT_SCHEMA).load(root)
+    return landing.split_positions(text, years)
 
 
 def stream_landing_files(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Parse whole landing files as they arrive; each batch's parsed lines land in
-    their own batch folder, replaced if the batch is replayed."""
+    """Parse landing files as they arrive; each batch's parsed lines land in
+    their own batch folder, replaced if the batch is replayed.
+
+    Files are read and numbered split by split, so one of any size is spread
+    over tasks.  If a file is stored in several parts, they must arrive in one
+    batch: line numbers and the header count from its first part.
+    """
     def parse(batch: DataFrame) -> DataFrame:
-        return landing.parse_lines(landing.file_text_lines(landing.with_source_file(batch)))
+        return landing.parse_lines(landing.numbered_lines(batch.withColumn("seq", F.monotonically_increasing_id())))
     return (stream.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(_batch_writer(path, parse)).trigger(availableNow=True).start())
 
