@@ -84,6 +84,64 @@ def test_packed_sequences_hold_every_token_once(documents):
     assert byte_pairs.encode(BYTES, "") == []
 
 
+def dealt(totals, shares, turn):
+    """Queue of every token, by giving each turn to the queue where it is due first."""
+    due = sorted(((2 * i + 1) / share, queue, min(turn, total - i * turn))
+                 for queue, (total, share) in enumerate(zip(totals, shares)) for i in range(-(-total // turn)))
+    return [queue for _, queue, size in due for _ in range(size)]
+
+
+@pytest.mark.parametrize("n", [1, 2, 7, 30])
+def test_turns_are_dealt_in_order_of_their_shares(n):
+    rng = random.Random(n)
+    totals, shares = [rng.randrange(1, 400) for _ in range(n)], [2 ** rng.randrange(5) for _ in range(n)]
+    deal = packing.Deal(np.array(totals), np.array(shares), 8, 64)
+    group_of = lambda values: [sum(values[i:i + deal.size]) for i in range(0, n, deal.size)]
+    within = [iter(dealt(totals[i:i + deal.size], shares[i:i + deal.size], 8)) for i in range(0, n, deal.size)]
+    want = [g * deal.size + next(within[g]) for g in dealt(group_of(totals), group_of(shares), 8)]
+    got = [None] * sum(totals)
+    for queue, total in enumerate(totals):
+        cut = rng.randrange(total)
+        for start, size in ((0, cut), (cut, total - cut)):
+            for begin, length, at in zip(*deal.pieces(queue, start, size)) if size else ():
+                assert at // 64 == (at + length - 1) // 64 and got[at:at + length] == [None] * length
+                got[at:at + length] = [queue] * length
+    assert got == want
+
+
+def test_ten_thousand_sources_keep_their_shares():
+    totals = np.full(10_000, 640)
+    shares = np.where(np.arange(10_000) % 2, 300, 100)
+    deal = packing.Deal(totals, shares, 64, 1024)
+    for queue in range(0, 10_000, 7):
+        early = sum(int(n) for _, n, at in zip(*deal.pieces(queue, 0, 640)) if at < 1_600_000)
+        assert abs(early - 1_600_000 * shares[queue] / shares.sum()) <= 64  # no more than a turn off
+
+
+def test_unigram_ids_and_counts_equal_the_tokenizer(spark, documents, tmp_path):
+    """The BPE file's pieces as a unigram model: once with scores that seldom tie, once with many equal ones."""
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2
+    docs, texts = documents
+    texts = texts | {1000: " ".join(words(random.Random(1), 40_000)), 1001: "日本" * 300 + "aaaa" * 500}
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(i, texts[i]) for i in (1000, 1001)], "doc_id long, text string"))
+    with open(PIECES, "rb") as f:
+        proto = sentencepiece_model_pb2.ModelProto.FromString(f.read())
+    proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
+    for name, score in (("few", lambda i: -3 - i ** 0.5 / 17), ("many", lambda i: -1.0 - i % 3)):
+        for i, piece in enumerate(proto.pieces):
+            if piece.type == piece.NORMAL:
+                piece.score = score(i)
+        path = tmp_path / f"{name}.model"
+        path.write_bytes(proto.SerializeToString())
+        library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+        want = {i: library.encode(t or "") for i, t in texts.items()}
+        encoded = pieces.encode(docs, str(path))
+        assert {r.doc_id: r.ids for r in encoded.collect()} == want
+        assert {r.doc_id: r.text for r in pieces.decode(encoded, str(path)).collect()} == {i: t or "" for i, t in texts.items()}
+        assert {r.doc_id: r.n_tokens for r in piece_counts.count_tokens(docs, str(path)).collect()} == {i: len(v) for i, v in want.items()}
+
+
 def test_piece_ids_and_counts_equal_the_tokenizer(spark, documents):
     import sentencepiece
     docs, texts = documents

@@ -7,6 +7,10 @@ out so far, so every window keeps to the target proportions within about one
 turn per source, and what a source lacks in one window it gets in a later one.
 A source that runs dry leaves its turns to the others.
 
+Turns are dealt on two levels: first among groups of sources, whose shares are those
+of their members together, then within the group.  With n sources, placing a turn
+takes some sqrt(n) steps instead of n, and every source keeps a share of its own.
+
 Whose turn comes when follows from the sources' totals alone.  Each task can
 therefore place its own documents: the position of a turn in the packed stream
 is the number of tokens in all turns before it.  No queue passes through one
@@ -24,8 +28,9 @@ from pyspark.sql import functions as F
 from tripmart.llm import byte_pairs
 from tripmart.llm.tables import joined_small, stored
 
-MAX_QUEUES = 4096
-_SHARES = 1 << 20
+_SHARES = 1 << 22
+_TURNS_AT_ONCE = 4096
+_ENDLESS = 1 << 62
 
 
 def _tokenized(docs: DataFrame, tokenizer: str, separator: int) -> DataFrame:
@@ -57,6 +62,9 @@ def turn_positions(queue: int, turns: np.ndarray, totals: np.ndarray, shares: np
     Turn ``i`` of a queue with share ``w`` is due at ``(2i + 1) / w``, earlier
     queues first on ties; whole numbers keep every task's order the same.
     """
+    if len(turns) > _TURNS_AT_ONCE:
+        return np.concatenate([turn_positions(queue, turns[i:i + _TURNS_AT_ONCE], totals, shares, turn)
+                               for i in range(0, len(turns), _TURNS_AT_ONCE)])
     due = (2 * turns[:, None] + 1) * shares[None, :]
     due -= np.arange(len(shares))[None, :] >= queue  # a tie counts as earlier only for queues listed before
     earlier = (due // shares[queue] + 1) // 2
@@ -82,6 +90,26 @@ def _pieces(start: int, n: int, queue: int, totals: np.ndarray, shares: np.ndarr
     return begin[first] - start, end[last] - begin[first], at[first]
 
 
+class Deal:
+    """Places of the tokens of many queues in one stream, by turns among groups and then within them."""
+
+    def __init__(self, totals: np.ndarray, shares: np.ndarray, turn: int, length: int) -> None:
+        self.turn, self.length = turn, length
+        self.size = max(1, int(np.ceil(np.sqrt(len(totals)))))
+        starts = np.arange(0, len(totals), self.size)
+        self.members = [(totals[i:i + self.size], shares[i:i + self.size]) for i in starts]
+        self.groups = tuple(np.array([m[k].sum() for m in self.members], dtype=np.int64) for k in (0, 1))
+
+    def pieces(self, queue: int, start: int, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, length and stream position of each piece of ``n`` tokens that follow ``start`` others in their queue."""
+        group, member = divmod(queue, self.size)
+        found = []
+        for begin, size, at in zip(*_pieces(start, n, member, *self.members[group], self.turn, _ENDLESS)):
+            first, sizes, where = _pieces(int(at), int(size), group, *self.groups, self.turn, self.length)
+            found.append((first + begin, sizes, where))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
 def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
          length: int = 1024, turn: int = 256, separator: int = 0, shares: dict[str | None, float] | None = None) -> DataFrame:
     """Pieces of all documents, placed in sequences of ``length`` tokens.
@@ -89,7 +117,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     ``tokenizer`` is the path of a byte-level BPE tokenizer's JSON file, which
     every executor can read.  ``shares`` gives each source's target share;
     sources it lacks, and all sources by default, aim at their share of the
-    corpus.  Beyond ``MAX_QUEUES`` sources, several share a queue.
+    corpus.  The driver and every task hold one number per source.
 
     Returns ``doc_id``, ``start`` (tokens of the document before the piece),
     ``length``, ``ids`` (unsigned little-endian 32-bit token ids),
@@ -98,12 +126,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     """
     if not 0 < turn <= length:
         raise ValueError("a turn must have between 1 token and a whole sequence")
-    source = docs[source_col].cast("string")
-    if docs.select(source).distinct().count() > MAX_QUEUES:
-        if shares:
-            raise ValueError(f"target shares need at most {MAX_QUEUES} sources")
-        source = F.pmod(F.xxhash64(source), F.lit(MAX_QUEUES)).cast("string")
-    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), source.alias("queue"),
+    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[source_col].cast("string").alias("queue"),
                        docs[text_col].cast("string").alias("text"))
     tokens = stored(_tokenized(rows, tokenizer, separator), "tokens")
     parts = tokens.groupBy("part", "queue").agg(F.sum("doc_tokens").alias("part_tokens"))
@@ -115,16 +138,17 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     totals = np.array([r[1] for r in found], dtype=np.int64)
     aims = np.array([(shares or {}).get(r[0], r[1] / totals.sum()) for r in found], dtype=float)
     weights = np.maximum(1, np.round(aims / max(aims.sum(), 1e-300) * _SHARES)).astype(np.int64)
+    deal = docs.sparkSession.sparkContext.broadcast((numbers, Deal(totals, weights, turn, length)))
 
     def place(batches):
+        numbers, places = deal.value
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 out = {k: [] for k in ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")}
                 for row in batch.slice(at, 256).to_pylist():
                     n, raw = row["doc_tokens"], row["tokens"]
                     ids = np.frombuffer(raw, dtype=np.uint16 if len(raw) == 2 * n else np.uint32).astype("<u4").tobytes()
-                    start, size, where = _pieces(row["base"] + row["before"], n, numbers[row["queue"]], totals, weights,
-                                                 turn, length)
+                    start, size, where = places.pieces(numbers[row["queue"]], row["base"] + row["before"], n)
                     out["doc_id"] += [row["doc_id"]] * len(start)
                     out["doc_tokens"] += [n] * len(start)
                     out["start"] += start.tolist()

@@ -5,10 +5,14 @@ becomes the character's back pointer.  Only a window of back pointers is kept:
 whenever the paths of all positions that a later piece can still follow meet in
 one boundary, the ids up to there are final and are given out.
 
-The models are of the BPE kind, whose scores order merges and do not add up along
-a path.  A piece may therefore follow another only if merging their joined text
-yields just these two.  Exactly one path to every position passes this test, and
-it is the tokenizer's own.
+In models of the unigram kind the scores of a path's pieces add up, and the best
+sum wins.  Sums are rounded as the tokenizer rounds them, and of equal ones that with
+the longest last piece stays, so ties fall the same way in texts of any length.
+
+In models of the BPE kind scores order merges and do not add up along a path.  A
+piece may therefore follow another only if merging their joined text yields just
+these two.  Exactly one path to every position passes this test, and it is the
+tokenizer's own.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from ctypes import c_float
 from functools import cache
 
 import ahocorasick
@@ -28,19 +33,24 @@ from tripmart.llm.tables import texts
 
 SPACE = "▁"
 UNKNOWN = -1
+_UNKNOWN_PENALTY = 10.0  # how far below the lowest piece's score the tokenizer puts an unknown letter
+_SUM_LIMIT = 100_000.0  # below minus this, the tokenizer counts a path's sum from zero again
 _WINDOW = 256
 _CACHED = 600_000
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class PieceModel:
-    """Pieces of a SentencePiece BPE model file with byte fallback and no text normalisation."""
+    """Pieces of a SentencePiece unigram or BPE model file with byte fallback and no text normalisation."""
 
     def __init__(self, data: bytes) -> None:
         proto = sentencepiece_model_pb2.ModelProto.FromString(data)
         kinds = type(proto.pieces[0])
-        if proto.trainer_spec.model_type != proto.trainer_spec.BPE:
-            raise ValueError("the model must be of the BPE kind")
+        self.unigram = proto.trainer_spec.model_type == proto.trainer_spec.UNIGRAM
+        if not self.unigram and proto.trainer_spec.model_type != proto.trainer_spec.BPE:
+            raise ValueError("the model must be of the unigram or the BPE kind")
+        if self.unigram and any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in proto.pieces):
+            raise ValueError("a unigram model must have no user-defined and no unused pieces")
         if not proto.trainer_spec.byte_fallback or proto.normalizer_spec.precompiled_charsmap or (
                 proto.normalizer_spec.remove_extra_whitespaces):
             raise ValueError("the model must have byte fallback and keep texts as they are")
@@ -52,7 +62,9 @@ class PieceModel:
         self.byte_ids = {b: i for i, b in self.bytes.items()}
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == kinds.NORMAL}
         self.longest = max(map(len, self.ids))
-        self.within_words = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
+        self.unknown_score = c_float(min(self.score[i] for i in self.ids.values()) - _UNKNOWN_PENALTY).value
+        # Sums over a whole text are rounded, so a unigram path depends on all words before.
+        self.within_words = not self.unigram and not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             self.automaton.add_word(piece, (len(piece), i))
@@ -85,6 +97,35 @@ class PieceModel:
 
     def last_pieces(self, text: str) -> Iterator[tuple[int, int, int]]:
         """For every position after a character: the position, and size and id of its path's last piece."""
+        return self._best_sums(text) if self.unigram else self._merge_paths(text)
+
+    def _best_sums(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """The last pieces of the paths with the highest sums of scores."""
+        sums, last = {0: 0.0}, {}  # of the positions that pieces found so far lead to
+        starting: dict[int, list[tuple[int, int]]] = {}
+        matches = self.automaton.iter(text)
+        match = next(matches, None)
+        for start in range(len(text)):
+            while match and match[0] < start + self.longest:
+                at, found = match
+                starting.setdefault(at + 1 - found[0], []).append(found)
+                match = next(matches, None)
+            here = sums.pop(start)
+            if here < -_SUM_LIMIT:
+                sums = {end: c_float(total - here).value for end, total in sums.items()}
+                here = 0.0
+            found = starting.pop(start, [])
+            steps = [(size, piece, self.score[piece]) for size, piece in found]
+            if all(size > 1 for size, _ in found):
+                steps.append((1, UNKNOWN, self.unknown_score))
+            for size, piece, score in steps:
+                total, end = c_float(score + here).value, start + size
+                if end not in sums or total > sums[end]:
+                    sums[end], last[end] = total, (size, piece)
+            yield start + 1, *last.pop(start + 1)
+
+    def _merge_paths(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """The last pieces of the only paths that merging leaves as they are."""
         last = {0: UNKNOWN}
         known, count, reach = self._follows, len(self.text), self.longest
         done = 0
