@@ -84,6 +84,11 @@ def test_packed_sequences_hold_every_token_once(documents):
     assert byte_pairs.encode(BYTES, "") == []
 
 
+def placed(deal, queue, start, size):
+    """``(start, length, position)`` of the pieces of one document."""
+    return list(zip(*(x.tolist() for x in deal.pieces(*(np.array([x]) for x in (queue, start, size)))[1:])))
+
+
 def dealt(totals, shares, turn):
     """Queue of every token, by giving each turn to the queue where it is due first."""
     due = sorted(((2 * i + 1) / share, queue, min(turn, total - i * turn))
@@ -103,7 +108,7 @@ def test_turns_are_dealt_in_order_of_their_shares(n):
     for queue, total in enumerate(totals):
         cut = rng.randrange(total)
         for start, size in ((0, cut), (cut, total - cut)):
-            for begin, length, at in zip(*deal.pieces(queue, start, size)) if size else ():
+            for begin, length, at in placed(deal, queue, start, size) if size else ():
                 assert at // 64 == (at + length - 1) // 64 and got[at:at + length] == [None] * length
                 got[at:at + length] = [queue] * length
     assert got == want
@@ -114,7 +119,7 @@ def test_ten_thousand_sources_keep_their_shares():
     shares = np.where(np.arange(10_000) % 2, 300, 100)
     deal = packing.Deal(totals, shares, 64, 1024)
     for queue in range(0, 10_000, 7):
-        early = sum(int(n) for _, n, at in zip(*deal.pieces(queue, 0, 640)) if at < 1_600_000)
+        early = sum(n for _, n, at in placed(deal, queue, 0, 640) if at < 1_600_000)
         assert abs(early - 1_600_000 * shares[queue] / shares.sum()) <= 64  # no more than a turn off
 
 

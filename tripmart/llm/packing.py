@@ -30,7 +30,6 @@ from tripmart.llm.tables import joined_small, stored
 
 _SHARES = 1 << 22
 _TURNS_AT_ONCE = 4096
-_ENDLESS = 1 << 62
 
 
 def _tokenized(docs: DataFrame, tokenizer: str, separator: int) -> DataFrame:
@@ -56,38 +55,34 @@ def _tokenized(docs: DataFrame, tokenizer: str, separator: int) -> DataFrame:
     return docs.mapInArrow(encode, "doc_id long, queue string, part long, before long, doc_tokens long, tokens binary")
 
 
-def turn_positions(queue: int, turns: np.ndarray, totals: np.ndarray, shares: np.ndarray, turn: int) -> np.ndarray:
-    """Where the given turns of one queue start in the packed stream.
+def turn_positions(totals: np.ndarray, shares: np.ndarray, group: np.ndarray, member: np.ndarray, turns: np.ndarray,
+                   turn: int) -> np.ndarray:
+    """Where the given turns of queues start in the stream of their group.
 
+    ``totals`` and ``shares`` have a row per group and a column per member.
     Turn ``i`` of a queue with share ``w`` is due at ``(2i + 1) / w``, earlier
     queues first on ties; whole numbers keep every task's order the same.
     """
-    if len(turns) > _TURNS_AT_ONCE:
-        return np.concatenate([turn_positions(queue, turns[i:i + _TURNS_AT_ONCE], totals, shares, turn)
-                               for i in range(0, len(turns), _TURNS_AT_ONCE)])
-    due = (2 * turns[:, None] + 1) * shares[None, :]
-    due -= np.arange(len(shares))[None, :] >= queue  # a tie counts as earlier only for queues listed before
-    earlier = (due // shares[queue] + 1) // 2
-    earlier[:, queue] = turns
-    return np.minimum(earlier * turn, totals[None, :]).sum(axis=1)
-
-
-def _pieces(start: int, n: int, queue: int, totals: np.ndarray, shares: np.ndarray, turn: int, length: int):
-    """Start in the document, length and stream position of each piece of one document."""
-    turns = np.arange(start // turn, (start + n - 1) // turn + 1)
-    begin = np.maximum(turns * turn, start)
-    end = np.minimum((turns + 1) * turn, start + n)
-    at = turn_positions(queue, turns, totals, shares, turn) + begin - turns * turn
-    room = length - at % length  # a turn is no longer than a sequence, so it is cut once at most
-    cut = np.flatnonzero(end - begin > room)
-    begin, end, at = (np.insert(x, cut + 1, y) for x, y in (
-        (begin, begin[cut] + room[cut]), (end, end[cut]), (at, at[cut] + room[cut])))
-    end[cut + np.arange(len(cut))] = begin[cut + np.arange(len(cut)) + 1]
-    fresh = np.ones(len(at), dtype=bool)  # turns in a row within one sequence make one piece
-    fresh[1:] = (at[1:] != at[:-1] + end[:-1] - begin[:-1]) | (at[1:] % length == 0)
-    first = np.flatnonzero(fresh)
-    last = np.append(first[1:], len(at)) - 1
-    return begin[first] - start, end[last] - begin[first], at[first]
+    found = [np.zeros(0, dtype=np.int64)]
+    for i in range(0, len(turns), _TURNS_AT_ONCE):
+        g, own, t = (x[i:i + _TURNS_AT_ONCE, None] for x in (group, member, turns))
+        others = shares[g[:, 0]]
+        due = (2 * t + 1) * others
+        due -= np.arange(shares.shape[1]) >= own  # a tie counts as earlier only for queues listed before
+        earlier = (due // np.take_along_axis(others, own, 1) + 1) // 2
+        np.put_along_axis(earlier, own, t, 1)
+        found.append(np.minimum(earlier * turn, totals[g[:, 0]]).sum(axis=1))
+    return np.concatenate(found)
+
+
+def _cut(start: np.ndarray, size: np.ndarray, unit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches cut at multiples of ``unit``: the stretch that each part comes from, its start and its size."""
+    first = start // unit
+    parts = (start + size - 1) // unit - first + 1
+    source = np.repeat(np.arange(len(start)), parts)
+    unit_no = first[source] + np.arange(len(source)) - np.repeat(np.cumsum(parts) - parts, parts)
+    begin = np.maximum(start[source], unit_no * unit)
+    return source, begin, np.minimum((start + size)[source], (unit_no + 1) * unit) - begin
 
 
 class Deal:
@@ -96,18 +91,27 @@ class Deal:
     def __init__(self, totals: np.ndarray, shares: np.ndarray, turn: int, length: int) -> None:
         self.turn, self.length = turn, length
         self.size = max(1, int(np.ceil(np.sqrt(len(totals)))))
-        starts = np.arange(0, len(totals), self.size)
-        self.members = [(totals[i:i + self.size], shares[i:i + self.size]) for i in starts]
-        self.groups = tuple(np.array([m[k].sum() for m in self.members], dtype=np.int64) for k in (0, 1))
-
-    def pieces(self, queue: int, start: int, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, length and stream position of each piece of ``n`` tokens that follow ``start`` others in their queue."""
-        group, member = divmod(queue, self.size)
-        found = []
-        for begin, size, at in zip(*_pieces(start, n, member, *self.members[group], self.turn, _ENDLESS)):
-            first, sizes, where = _pieces(int(at), int(size), group, *self.groups, self.turn, self.length)
-            found.append((first + begin, sizes, where))
-        return tuple(map(np.concatenate, zip(*found)))
+        groups = -(-len(totals) // self.size)
+        self.members = [np.pad(x, (0, groups * self.size - len(x))).reshape(groups, self.size) for x in (totals, shares)]
+        self.groups = [x.sum(axis=1)[None, :] for x in self.members]
+
+    def pieces(self, queue: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pieces of documents of ``size`` tokens that follow ``start`` others in their queue.
+
+        Returns the document's row, the piece's start in it, its length and its stream position.
+        """
+        row, begin, at = np.arange(len(queue)), np.zeros(len(queue), dtype=np.int64), start
+        group, member = np.divmod(queue, self.size)
+        for tables, of, which in ((self.members, group, member), (self.groups, 0 * group, group)):
+            source, low, size = _cut(at, size, self.turn)
+            row, begin = row[source], begin[source] + low - at[source]
+            at = turn_positions(*tables, of[row], which[row], low // self.turn, self.turn) + low % self.turn
+        source, low, size = _cut(at, size, self.length)
+        row, begin, at = row[source], begin[source] + low - at[source], low
+        fresh = np.ones(len(at), dtype=bool)  # turns in a row within one sequence make one piece
+        fresh[1:] = (row[1:] != row[:-1]) | (at[1:] != at[:-1] + size[:-1]) | (at[1:] % self.length == 0)
+        first = np.flatnonzero(fresh)
+        return row[first], begin[first], np.add.reduceat(size, first) if len(first) else size, at[first]
 
 
 def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -143,21 +147,18 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     def place(batches):
         numbers, places = deal.value
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                out = {k: [] for k in ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")}
-                for row in batch.slice(at, 256).to_pylist():
-                    n, raw = row["doc_tokens"], row["tokens"]
-                    ids = np.frombuffer(raw, dtype=np.uint16 if len(raw) == 2 * n else np.uint32).astype("<u4").tobytes()
-                    start, size, where = places.pieces(numbers[row["queue"]], row["base"] + row["before"], n)
-                    out["doc_id"] += [row["doc_id"]] * len(start)
-                    out["doc_tokens"] += [n] * len(start)
-                    out["start"] += start.tolist()
-                    out["length"] += size.tolist()
-                    out["ids"] += [ids[4 * s:4 * (s + k)] for s, k in zip(start.tolist(), size.tolist())]
-                    out["sequence_id"] += (where // length).tolist()
-                    out["offset"] += (where % length).tolist()
+            for first in range(0, batch.num_rows, 256):
+                part = batch.slice(first, 256)
+                before, base, sizes = (part.column(i).to_numpy() for i in (2, 3, 4))
+                queues = np.array([numbers[q] for q in part.column(1).to_pylist()], dtype=np.int64)
+                row, start, size, at = places.pieces(queues, base + before, sizes)
+                tokens = [np.frombuffer(raw, dtype=np.uint16 if len(raw) == 2 * n else np.uint32).astype("<u4").tobytes()
+                          for raw, n in zip(part.column(5).to_pylist(), sizes.tolist())]
+                ids = [tokens[r][4 * a:4 * (a + n)] for r, a, n in zip(row.tolist(), start.tolist(), size.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(v, pa.binary() if k == "ids" else pa.int64()) for k, v in out.items()], names=list(out))
+                    [part.column(0).take(pa.array(row)), pa.array(start), pa.array(size), pa.array(ids, pa.binary()),
+                     pa.array(sizes[row]), pa.array(at // length), pa.array(at % length)],
+                    names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     placed = joined_small(tokens, parts, (tokens.part == parts.part) & tokens.queue.eqNullSafe(parts.of_queue))
     return placed.select("doc_id", "queue", "before", "base", "doc_tokens", "tokens").mapInArrow(
