@@ -215,6 +215,21 @@ def test_vectors_against_all_pairs(spark):
         assert len({r.vec_id for r in nearest if r.query_id == q} & set(order)) >= 4
 
 
+def test_nearest_vectors_are_those_of_all_pairs_whatever_the_vectors(spark):
+    """Without clusters, with very different lengths, and all in nearly one direction."""
+    rng = np.random.default_rng(5)
+    plain = rng.normal(size=(1500, 32))
+    for x in (plain, plain * rng.lognormal(size=(1500, 1)), np.abs(plain) + 3):
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        found = {(r.query_id, r["rank"]): r.vec_id for r in vector_search.nearest(vectors, vectors.vec_id % 100 == 0).collect()}
+        want = {}
+        for q in range(0, 1500, 100):
+            product = (x * x[q]).sum(axis=1)
+            product[q] = -np.inf
+            want |= {(q, n): i for n, i in enumerate(np.lexsort((np.arange(1500), -product))[:20].tolist(), 1)}
+        assert found == want
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert jaccard_join.similar_documents(docs).count() == 0
