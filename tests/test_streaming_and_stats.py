@@ -97,6 +97,19 @@ def test_late_rows_dropped_and_each_window_written_once(spark, tmp_dir):
     assert [r.fare_amount for r in spark.read.parquet(f"{tmp_dir}/untimely").collect()] == [99.0]
 
 
+def _feed_in_parts(spark, data_root, tmp_dir) -> str:
+    """A folder whose 2019 feed lies in eight files that all span the year."""
+    trips = read_input(spark, str(data_root / "sf0.001"), "trips_2019")
+    trips.repartition(8).write.parquet(f"{tmp_dir}/trips_2019.parquet")
+    return tmp_dir
+
+
+def test_trips_are_not_late_because_another_file_was_read_first(spark, data_root, tmp_dir):
+    folder = _feed_in_parts(spark, data_root, tmp_dir)
+    got = rows_of_spark(streams.stream_late_trips_watermark(spark, folder, lateness="2 hours"))
+    assert got == rows_of_spark(_closed_windows_by_batch(read_input(spark, folder, "trips_2019"), 2))
+
+
 def test_fact_trips_query_is_silver_plus_a_unique_id(spark, data_root):
     folder = str(data_root / "sf0.001")
     fact = layers.gold_fact_trips(spark, folder)

@@ -33,11 +33,17 @@ _BATCH = "batch_id"
 
 
 def read_feed_stream(spark: SparkSession, source: str, schema: T.StructType,
-                     max_files_per_trigger: int | None = None, format: str = "parquet") -> DataFrame:
-    """A file stream over ``source`` (a folder or glob) with a declared schema."""
+                     max_files_per_trigger: int | None = None, format: str = "parquet",
+                     max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over ``source`` (a folder or glob) with a declared schema.
+
+    A micro-batch takes all files that have arrived, or as many as one of the two limits allows.
+    """
     reader = spark.readStream.format(format).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(source)
 
 
