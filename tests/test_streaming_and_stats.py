@@ -110,6 +110,14 @@ def test_trips_are_not_late_because_another_file_was_read_first(spark, data_root
     assert got == rows_of_spark(_closed_windows_by_batch(read_input(spark, folder, "trips_2019"), 2))
 
 
+def test_small_feed_files_share_a_micro_batch(spark, data_root, tmp_dir):
+    """Each batch writes the complete counts anew, and commits the state of every partition."""
+    folder = _feed_in_parts(spark, data_root, tmp_dir)
+    counts = streams.stream_zone_hourly_counts(spark, folder)
+    assert counts.agg(F.sum("trips")).first()[0] == read_input(spark, folder, "trips_2019").where("tpep_pickup_datetime is not null").count()
+    assert all("batch_id=0/" in file for file in counts.inputFiles())
+
+
 def test_fact_trips_query_is_silver_plus_a_unique_id(spark, data_root):
     folder = str(data_root / "sf0.001")
     fact = layers.gold_fact_trips(spark, folder)
