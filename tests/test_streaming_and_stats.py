@@ -118,6 +118,22 @@ def test_small_feed_files_share_a_micro_batch(spark, data_root, tmp_dir):
     assert all("batch_id=0/" in file for file in counts.inputFiles())
 
 
+def test_streaming_state_has_few_partitions(spark, data_root, tmp_dir):
+    """Each state task reports on every partition, whatever the session's number of shuffle partitions."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "50")
+    try:
+        feed = streams._feed(spark, str(data_root / "sf0.001"))
+        ingest.run_until_done(ingest.stream_hourly_zone_counts(feed, f"{tmp_dir}/counts", f"{tmp_dir}/a"))
+        ingest.run_until_done(ingest.stream_watermarked_counts(feed, f"{tmp_dir}/closed", f"{tmp_dir}/b"))
+        assert spark.conf.get(name) == "50"
+    finally:
+        spark.conf.set(name, before)
+    for checkpoint in "ab":
+        assert len(glob.glob(f"{tmp_dir}/{checkpoint}/state/0/[0-9]*")) == ingest.STATE_PARTITIONS
+
+
 def test_fact_trips_query_is_silver_plus_a_unique_id(spark, data_root):
     folder = str(data_root / "sf0.001")
     fact = layers.gold_fact_trips(spark, folder)

@@ -18,6 +18,8 @@ runs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,10 @@ from tripmart.sources import landing
 
 _BATCH = "batch_id"
 
+#: Most partitions that streaming state is dealt to.  In every micro-batch each state task reports on all partitions, so
+#: what reaches the driver grows with the square of their number.  State holds windows and zones, not trips.
+STATE_PARTITIONS = 32
+
 
 def read_feed_stream(spark: SparkSession, source: str, schema: T.StructType,
                      max_files_per_trigger: int | None = None, format: str = "parquet",
@@ -53,6 +59,21 @@ def run_until_done(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams first started within keep their state in at most ``STATE_PARTITIONS`` partitions.
+
+    A stream takes the setting when it starts, and a restarted one keeps that of its checkpoint.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: str | None) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
@@ -121,8 +142,9 @@ def stream_hourly_zone_counts(stream: DataFrame, path: str, checkpoint: str,
            .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_sum"))
            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), zone_col,
                    "trips", "fare_sum"))
-    return (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-            .foreachBatch(_batch_writer(path)).trigger(availableNow=True).start())
+    with _few_state_partitions(stream.sparkSession):
+        return (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+                .foreachBatch(_batch_writer(path)).trigger(availableNow=True).start())
 
 
 def latest_complete_batch(spark: SparkSession, path: str) -> DataFrame:
@@ -168,7 +190,8 @@ def stream_watermarked_counts(stream: DataFrame, path: str, checkpoint: str, lat
            .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_sum"))
            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                    F.col("w.end").cast("timestamp_ntz").alias("window_end"), zone_col, "trips", "fare_sum"))
-    return _file_sink(agg, path, checkpoint, None)
+    with _few_state_partitions(stream.sparkSession):
+        return _file_sink(agg, path, checkpoint, None)
 
 
 def read_landing_stream(spark: SparkSession, root: str, years=landing.LAYOUT_YEARS) -> DataFrame:
