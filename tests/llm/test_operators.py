@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -196,6 +198,44 @@ def test_documents_like_the_target_score_lower(spark):
     assert max(score[i] for i in range(21, 40, 2)) < min(score[i] for i in range(20, 40, 2)) and score[99] is None
 
 
+def expected_losses(rows):
+    """Target and background loss of each ``(id, text, good)`` row, by counting every run of five characters as it is."""
+    def counts(texts):
+        runs = [("\n" * 4 + t)[i:i + 5] for t in texts for i in range(len(t))]
+        return Counter(runs), Counter(r[:4] for r in runs), Counter(r[4] for r in runs)
+
+    everything, good = counts([t or "" for _, t, _ in rows]), counts([t for _, t, g in rows if g])
+    found = {}
+    for i, text, is_good in rows:
+        losses = []
+        for model, own in ((good, is_good), (everything, True)):
+            runs, contexts, letters = (a - b if own else a for a, b in zip(model, counts([text or ""])))
+            total = 0.0
+            for at in range(len(text or "")):
+                run = ("\n" * 4 + text)[at:at + 5]
+                alone = (letters[run[4]] + 0.5) / (letters.total() + 0.5 * len(everything[2]))
+                total -= math.log((runs[run] + 4 * alone) / (contexts[run[:4]] + 4))
+            losses.append(total / len(text) if text else None)
+        found[i] = losses
+    return found
+
+
+@pytest.mark.parametrize("shared", [0, 40, 1 << 21])
+def test_losses_count_every_run_of_characters(spark, monkeypatch, shared):
+    """Made-up texts in letters 4096 apart, however many runs are at hand in every task."""
+    monkeypatch.setattr(lm_scoring, "SHARED", shared)
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choices("ab" + chr(97 + 4096) + chr(98 + 4096) + "\U0001F600", (9, 5, 3, 2, 1), k=rng.randrange(1, 90))), i % 3 == 0)
+            for i in range(40)] + [(50, None, False), (51, "", True), (52, "q", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean").repartition(3)
+    found = {r.doc_id: r for r in lm_scoring.cross_entropy_difference(docs, docs.good).collect()}
+    wanted = expected_losses(rows)
+    assert len(found) == len(rows) and found[50].score is None and found[51].n_chars == 0
+    for i, (target, background) in wanted.items():
+        if target is not None:
+            assert [found[i].target_loss, found[i].background_loss] == pytest.approx([target, background], rel=1e-9)
+
+
 def test_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(300, 16))

@@ -2,13 +2,20 @@
 
 Both models predict a character from the four before it and are counted over
 whole texts: the target model over chosen documents, the background model over
-all.  They share one vocabulary, the hashed characters, and the same hashed
-contexts, so their losses compare token by token.  A document that reads more
-like the target than like the corpus has a negative score.
+all.  They share one vocabulary, the characters of the corpus, so their losses
+compare character by character.  A document that reads more like the target
+than like the corpus has a negative score.
+
+A gram is a character, a context of four characters, or a run: a context with
+the character after it.  Every gram of the corpus has a row of its own in the
+table of counts, so the models grow with the corpus.  Characters and the most
+frequent other grams go to every task; what a document holds of the rest is
+joined with the table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,17 +24,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.hashing import mix
+from tripmart.llm.tables import stored
 
-SLOTS = 1 << 20
-_LETTERS = 1 << 12
-_BLOCKS = 32
+SHARED = 1 << 21  # at most so many contexts and runs go to every task
 _CHUNK = 1 << 19
+_HELD = 1 << 21  # characters counted at once
 _ORDER = 5
 _TRUST = 4.0  # how many sightings of a context weigh as much as the character's own frequency
+_HASHED = np.uint64(1 << 63)  # set in 64-bit hashes, never in characters, which stand for themselves
+_REST = "run long, context long, times long, own long, seen double, seen_target double, alone double, alone_target double"
 
 
-def _slots(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Slots of the character, of its context and of both together, for each character, in chunks."""
+def _grams(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The character, its context and both together, for each character of a text, in chunks."""
     text = text or ""
     for at in range(0, len(text), _CHUNK):
         head = text[max(0, at - _ORDER + 1):at].rjust(_ORDER - 1, "\n")
@@ -37,52 +46,95 @@ def _slots(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         for i in range(_ORDER - 1):
             context = mix(context + codes[i:i + n] + np.uint64(1))
         letter = codes[_ORDER - 1:]
-        pair = mix(context ^ (letter << np.uint64(40)))
-        yield tuple((x % np.uint64(k)).astype(np.int64) for x, k in ((letter, _LETTERS), (context, SLOTS), (pair, SLOTS)))
+        run = mix(context ^ (letter << np.uint64(40)))
+        yield letter.view(np.int64), (context | _HASHED).view(np.int64), (run | _HASHED).view(np.int64)
 
 
-def count_models(rows: DataFrame) -> np.ndarray:
-    """Counts over ``(doc_id, text, is_target)``: for background and target, letters, contexts and pairs in one row."""
-    width = _LETTERS + 2 * SLOTS
+def count_grams(rows: DataFrame) -> DataFrame:
+    """``(gram, background, target)`` over ``(row, doc_id, text, is_target)``: how often each gram occurs in all and in target texts."""
+
+    def counted(held, target):
+        grams, times = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(times), pa.array(times * target)],
+                                          names=["gram", "background", "target"])
 
     def count(batches):
-        totals = np.zeros((2, width), dtype=np.int64)
+        held, size = ([], []), [0, 0]
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                held = ([], [])
-                for text, target in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
-                    for letter, context, pair in _slots(text):
-                        held[bool(target)].append(np.concatenate([letter, context + _LETTERS, pair + _LETTERS + SLOTS]))
-                for k in (0, 1):
-                    for some in held[k]:
-                        np.add.at(totals[k], some, 1)
-        totals[0] += totals[1]
-        blocks = np.array_split(totals.ravel(), _BLOCKS)
-        yield pa.RecordBatch.from_arrays([pa.array(range(_BLOCKS), pa.int32()),
-                                          pa.array([b.astype("<u4").tobytes() for b in blocks], pa.binary())],
-                                         names=["block", "counts"])
-
-    def add(group: pa.Table) -> pa.Table:
-        total = 0
-        for x in group.column("counts"):
-            total = total + np.frombuffer(x.as_py(), dtype="<u4").astype(np.float64)
-        return pa.table({"block": group.column("block").slice(0, 1),
-                         "counts": pa.array([total.astype("<f4").tobytes()], pa.binary())})
-
-    found = sorted(rows.mapInArrow(count, "block int, counts binary").groupBy("block")
-                   .applyInArrow(add, "block int, counts binary").collect())
-    if not found:
-        return np.zeros((2, width), dtype=np.float32)
-    return np.concatenate([np.frombuffer(r.counts, dtype="<f4") for r in found]).reshape(2, width)
-
-
-def loss(counts: np.ndarray, total: float, slots: np.ndarray, own: np.ndarray) -> float:
-    """Summed negative log-probability of characters, as if the document's ``own`` counts had not been taken."""
-    letter, context, pair = np.maximum(counts[slots] - own, 0).reshape(3, -1)
-    n = len(letter)
-    alone = (letter + 0.5) / (max(total - n, 0) + 0.5 * _LETTERS)
-    return float(-np.log((np.minimum(pair, context) + _TRUST * alone) / (context + _TRUST)).sum())
+                for text, target in zip(part.column("text").to_pylist(), part.column("is_target").to_pylist()):
+                    for grams in _grams(text):
+                        held[target].extend(grams)
+                        size[target] += len(grams[0])
+                        if size[target] >= _HELD:
+                            yield counted(held[target], int(target))
+                            held[target].clear()
+                            size[target] = 0
+        for target in (0, 1):
+            if held[target]:
+                yield counted(held[target], target)
+
+    return (rows.mapInArrow(count, "gram long, background long, target long")
+            .groupBy("gram").agg(F.sum("background").alias("background"), F.sum("target").alias("target")))
+
+
+def frequent_grams(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Sorted grams, their background and target counts, and whether these are all grams.
+
+    All characters are among them, and of the others those from a frequency on
+    that at most ``SHARED`` reach.  A run is never more frequent than its
+    context, so the context of a run among them is there too.
+    """
+    level = F.when(F.col("gram") < 0, F.floor(4 * F.log2("background")))
+    sizes = sorted(((r.level, r["count"]) for r in counts.groupBy(level.alias("level")).count().collect()
+                    if r.level is not None), reverse=True)
+    fits = int((np.cumsum([n for _, n in sizes]) <= SHARED).sum())
+    least = sizes[fits - 1][0] if fits else math.inf
+    taken = counts.where((F.col("gram") >= 0) | (level >= F.lit(least)))
+    found = taken.toArrow()
+    grams = found.column("gram").to_numpy()
+    order = np.argsort(grams)
+    return (grams[order], np.stack([found.column(c).to_numpy()[order] for c in ("background", "target")]), fits == len(sizes))
+
+
+def tally(text: str | None) -> tuple[np.ndarray, ...]:
+    """A text's distinct runs with context and last character, and how often it holds each run, context and character."""
+    parts = []
+    for letter, context, run in _grams(text):
+        _, at, times = np.unique(run, return_index=True, return_counts=True)
+        parts.append((run[at], context[at], letter[at], times))
+    run, context, letter, times = (np.concatenate(x) for x in zip(*parts))
+    if len(parts) > 1:
+        run, at, where = np.unique(run, return_index=True, return_inverse=True)
+        context, letter, times = context[at], letter[at], np.bincount(where, times).astype(np.int64)
+    own = []
+    for grams in (context, letter):
+        _, where = np.unique(grams, return_inverse=True)
+        own.append(np.bincount(where, times).astype(np.int64)[where])
+    return run, context, letter, times, *own
+
+
+def _places(grams: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted gram stands among the sorted ones; -1 if it is not there."""
+    at = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
+    return np.where(grams[at] == wanted, at, -1)
+
+
+def _rest_losses(partial: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(row, more, more_target)``: summed losses of the runs that were not at hand in every task."""
+    rest = partial.select("row", "is_target", F.inline("rest"))
+    of = lambda gram, names: counts.select(F.col("gram").alias(gram), *(F.col(c).alias(n) for c, n in zip(("background", "target"), names)))
+    rest = rest.join(of("run", ("n", "n_target")), "run")
+    far = rest.where("seen is null").drop("seen", "seen_target").join(of("context", ("seen", "seen_target")), "context")
+    rest = rest.where("seen is not null").unionByName(far.withColumns({c: F.col(c).cast("double") for c in ("seen", "seen_target")}))
+
+    def loss(n, seen, alone, taken):
+        left = F.col(n) - taken * F.col("times"), F.col(seen) - taken * F.col("own")
+        return F.sum(-F.col("times") * F.log((left[0] + _TRUST * F.col(alone)) / (left[1] + _TRUST)))
+
+    return rest.groupBy("row").agg(loss("n", "seen", "alone", F.lit(1)).alias("more"),
+                                   loss("n_target", "seen_target", "alone_target", F.col("is_target").cast("int")).alias("more_target"))
 
 
 def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -92,28 +144,61 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "
     background.  A document's own text is taken out of the counts before it is
     scored.  A null or empty text has no characters and null losses.
     """
-    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"),
-                       F.coalesce(is_target, F.lit(False)).alias("is_target"))
-    counts = count_models(rows)
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-    totals = counts[:, :_LETTERS].sum(axis=1, dtype=np.float64)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_col].cast("long").alias("doc_id"),
+                       docs[text_col].cast("string").alias("text"), F.coalesce(is_target, F.lit(False)).alias("is_target"))
+    counts = stored(count_grams(rows), "gram-counts")
+    grams, seen, complete = frequent_grams(counts)
+    shared = docs.sparkSession.sparkContext.broadcast((grams, seen))
+    characters = grams >= 0
+    totals, vocabulary = seen[:, characters].sum(axis=1), int(characters.sum())
+
+    def losses(text, target):
+        """Summed background and target loss over the runs at hand, and the columns of all others."""
+        run, context, letter, times, own, own_letter = tally(text)
+        grams, seen = shared.value
+        at, at_context, at_letter = (_places(grams, x) for x in (run, context, letter))
+        here, sums, rest = at >= 0, [], [[], []]
+        for k, taken in ((0, 1), (1, int(target))):
+            alone = ((seen[k][at_letter] - taken * own_letter + 0.5)
+                     / (totals[k] - taken * len(text) + 0.5 * vocabulary))
+            n, around = seen[k][at] - taken * times, seen[k][at_context] - taken * own
+            sums.append(-float((times * np.log((n + _TRUST * alone) / (around + _TRUST), where=here, out=np.zeros(len(n)))).sum()))
+            if not here.all():
+                rest[k] = [pa.array(seen[k][at_context][~here].astype(float), mask=at_context[~here] < 0), pa.array(alone[~here])]
+        if here.all():
+            return *sums, None
+        return *sums, [*(pa.array(x[~here]) for x in (run, context, times, own)), rest[0][0], rest[1][0], rest[0][1], rest[1][1]]
+
+    names = [x.split()[0] for x in _REST.split(", ")]
+    kinds = [pa.int64()] * 4 + [pa.float64()] * 4
 
     def score(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                part, out = batch.slice(at, 256), []
-                for text, target in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
-                    n = len(text or "")
-                    both = [0.0, 0.0]
-                    for letter, context, pair in _slots(text):
-                        slots = np.concatenate([letter, context + _LETTERS, pair + _LETTERS + SLOTS])
-                        _, where, times = np.unique(slots, return_inverse=True, return_counts=True)
-                        own = times[where]
-                        both[0] += loss(shared.value[0], totals[0], slots, own)
-                        both[1] += loss(shared.value[1], totals[1], slots, own if target else 0 * own)
-                    out.append((n, both[1] / n, both[0] / n, (both[1] - both[0]) / n) if n else (0, None, None, None))
+                part = batch.slice(at, 256)
+                sizes, sums, rest, ends = [], ([], []), [], [0]
+                for text, target in zip(part.column("text").to_pylist(), part.column("is_target").to_pylist()):
+                    background, own, more = losses(text, target) if text else (None, None, None)
+                    sizes.append(len(text or ""))
+                    sums[0].append(background)
+                    sums[1].append(own)
+                    if more:
+                        rest.append(more)
+                    ends.append(ends[-1] + (len(more[0]) if more else 0))
+                columns = [pa.concat_arrays(x) for x in zip(*rest)] if rest else [pa.array([], k) for k in kinds]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(x, pa.float64() if i else pa.int64()) for i, x in enumerate(zip(*out)))],
-                    names=["doc_id", "n_chars", "target_loss", "background_loss", "score"])
-
-    return rows.mapInArrow(score, "doc_id long, n_chars long, target_loss double, background_loss double, score double")
+                    [part.column("row"), part.column("doc_id"), part.column("is_target"), pa.array(sizes, pa.int64()),
+                     *(pa.array(x, pa.float64()) for x in sums),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, names))],
+                    names=["row", "doc_id", "is_target", "n_chars", "background_sum", "target_sum", "rest"])
+
+    found = rows.mapInArrow(score, "row long, doc_id long, is_target boolean, n_chars long, background_sum double, "
+                                   f"target_sum double, rest array<struct<{', '.join(x.replace(' ', ': ') for x in _REST.split(', '))}>>")
+    if not complete:
+        found = stored(found, "partial-losses")
+        found = (found.drop("rest").join(_rest_losses(found, counts), "row", "left")
+                 .withColumn("background_sum", F.col("background_sum") + F.coalesce("more", F.lit(0.0)))
+                 .withColumn("target_sum", F.col("target_sum") + F.coalesce("more_target", F.lit(0.0))))
+    return found.select("doc_id", "n_chars", (F.col("target_sum") / F.col("n_chars")).alias("target_loss"),
+                        (F.col("background_sum") / F.col("n_chars")).alias("background_loss"),
+                        ((F.col("target_sum") - F.col("background_sum")) / F.col("n_chars")).alias("score"))
