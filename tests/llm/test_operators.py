@@ -53,6 +53,20 @@ def test_similar_documents_match_all_pairs(documents):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_large_sets_are_told_apart_by_bitmaps_that_grow_with_them(spark):
+    """Made-up texts of 3,000 words: one and a near copy, half of it with other words, and a longer text."""
+    rng = random.Random(8)
+    text = [f"w{rng.randrange(10**9)}" for _ in range(3000)]
+    other = [f"v{rng.randrange(10**9)}" for _ in range(4500)]
+    rows = [(1, text), (2, text[:2900] + other[:100]), (3, text[:1500] + other[:1500]), (4, text[:2500] + other[:1800])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    index = jaccard_join._index(docs, 5, 75).localCheckpoint()
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (1, 4), (2, 3)], "a long, b long")
+    left = {tuple(r) for r in jaccard_join._possible(pairs, index, 75, "wide").collect()}
+    assert left == {(1, 2)}
+    assert [r.component_id for r in jaccard_join.similar_documents(docs).orderBy("doc_id").collect()] == [1, 1, 3, 4]
+
+
 def test_repeated_passages_match_all_runs(documents):
     docs, texts = documents
     split = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for i, t in texts.items()}

@@ -18,8 +18,9 @@ of their union.  Candidates come from a prefix index:
   per document, and no pair is left unchecked that could join two components.
 
 Pairs are first held against small bitmaps of both sets, which bound the size of
-their intersection from above, then against the whole sets.  Documents with
-equal sets are collapsed to one before indexing.
+their intersection from above, then, if both sets are large, against bitmaps
+that grow with them, and last against the whole sets.  Documents with equal sets
+are collapsed to one before indexing.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
 from tripmart.llm.hashing import mix, shingles
-from tripmart.llm.tables import joined_small, stored, texts, with_ids
+from tripmart.llm.tables import joined_small, small, stored, texts, with_ids
 
 SKETCH_SLOTS = 1 << 20
 _BLOCKS = 64
@@ -43,7 +44,7 @@ _LONG = 64  # sets above this size index single shingles only
 _FIRST = 8
 _MARK_BITS = 2048
 _BRIEF_BITS = 1024
-_BRIEF = 1024  # sets up to this size carry a smaller bitmap along with their keys
+_BRIEF = 1024  # sets up to this size carry a smaller bitmap along with their keys, larger ones have a wide one
 
 
 def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, str | None]]:
@@ -120,8 +121,22 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays).view(np.int64)))
 
 
+def _bitmap(tokens: np.ndarray, size: int) -> np.ndarray:
+    """One flag for each of ``size`` places, set where a shingle falls."""
+    bits = np.zeros(size, dtype=np.uint8)
+    bits[((tokens >> np.uint64(20)) % np.uint64(size)).astype(np.int64)] = 1
+    return bits
+
+
+def _wide(tokens: np.ndarray) -> list[int] | None:
+    """Bitmap of a large set with four to eight places for each shingle, so that most have one of their own."""
+    if len(tokens) <= _BRIEF:
+        return None
+    return np.packbits(_bitmap(tokens, 1 << (4 * len(tokens) - 1).bit_length())).view(np.int64).tolist()
+
+
 def _index(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, same_set, rare, others, marks)`` per document: digest, index keys and bitmap of its set."""
+    """``(doc_id, n_shingles, same_set, rare, others, marks, wide)`` per document: digest, index keys and bitmaps of its set."""
     counts = count_sketch(docs, words)
     shared = docs.sparkSession.sparkContext.broadcast(counts)
     frequent = 4 * float(counts.mean()) + 32
@@ -129,7 +144,7 @@ def _index(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def build(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                ids, sizes, sets, rare, others, lasts, marks, brief = [], [], [], [], [], [], [], []
+                ids, sizes, sets, rare, others, lasts, marks, brief, wide = [], [], [], [], [], [], [], [], []
                 for i, text in _each_text([batch.slice(at, 256)]):
                     tokens = shingles(text, words)
                     ids.append(i)
@@ -137,19 +152,19 @@ def _index(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     sets.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None)
                     for keys, found in zip((rare, others, lasts), index_keys(tokens, shared.value, frequent, percent)):
                         keys.append(found)
-                    bits = np.zeros(_MARK_BITS, dtype=np.uint8)
-                    bits[((tokens >> np.uint64(20)) % np.uint64(_MARK_BITS)).astype(np.int64)] = 1
+                    bits = _bitmap(tokens, _MARK_BITS)
                     marks.append(np.packbits(bits).view(np.uint64))
                     folded = np.packbits(bits.reshape(-1, _BRIEF_BITS).any(axis=0)).view(np.int64).tolist()
                     brief.append(folded if len(tokens) <= _BRIEF else None)
+                    wide.append(_wide(tokens))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
                      _lists(rare), _lists(others), pa.array(lasts, pa.int64()), _lists(marks),
-                     pa.array(brief, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "same_set", "rare", "others", "last", "marks", "brief"])
+                     pa.array(brief, pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "same_set", "rare", "others", "last", "marks", "brief", "wide"])
 
     return docs.mapInArrow(build, "doc_id long, n_shingles long, same_set binary, rare array<long>, "
-                                  "others array<long>, last long, marks array<long>, brief array<long>")
+                                  "others array<long>, last long, marks array<long>, brief array<long>, wide array<long>")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -178,6 +193,13 @@ def _shared_keys(index: DataFrame) -> DataFrame:
     return rare.where("hub < top").unionByName(others).select("key", "doc_id", "hub")
 
 
+def _folded(marks: Column, words: Column) -> Column:
+    """A bitmap brought down to so many 64-bit words: the set's bitmap of that size."""
+    joined = lambda i: F.aggregate(F.sequence(i, F.size(marks) - 1, words), F.lit(0).cast("long"),
+                                   lambda bits, k: bits.bitwiseOR(F.get(marks, k)))
+    return F.when(F.size(marks) <= words, marks).otherwise(F.transform(F.sequence(F.lit(0), words - 1), joined))
+
+
 def _room(n: Column, marks: Column, n_b: Column, marks_b: Column, percent: int) -> Column:
     """Whether two sets' bitmaps leave room for enough shared shingles.
 
@@ -189,13 +211,15 @@ def _room(n: Column, marks: Column, n_b: Column, marks_b: Column, percent: int)
     return 100 * both >= percent * (n + n_b - both)
 
 
-def _possible(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose bitmaps leave room for enough shared shingles."""
+def _possible(pairs: DataFrame, index: DataFrame, percent: int, marks: str) -> DataFrame:
+    """The pairs ``(a, b)`` whose bitmaps in column ``marks``, if both have one, leave room for enough shared shingles."""
     of = lambda name: index.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                                   F.col("marks").alias(f"marks_{name}"))
+                                   F.col(marks).alias(f"marks_{name}"))
     known = stored(joined_small(of("b"), pairs, "b"), "marked-pairs")
+    words = F.least(F.size("marks_a"), F.size("marks_b"))
+    room = _room(F.col("n_a"), _folded(F.col("marks_a"), words), F.col("n_b"), _folded(F.col("marks_b"), words), percent)
     return (joined_small(of("a"), known, "a")
-            .where(_room(F.col("n_a"), F.col("marks_a"), F.col("n_b"), F.col("marks_b"), percent)).select("a", "b"))
+            .where(F.col("marks_a").isNull() | F.col("marks_b").isNull() | room).select("a", "b").distinct())
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, index: DataFrame, words: int, percent: int) -> DataFrame:
@@ -204,7 +228,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, index: DataFrame, words: int, per
     A pair goes to the set of its ``b`` first, so that a document in many pairs, always
     their ``a``, meets each of them in a join that splits hot keys.
     """
-    pairs = stored(_possible(stored(pairs, "pairs"), index, percent), "possible-pairs")
+    pairs = stored(pairs, "pairs")
+    for marks in ("marks", "wide"):
+        pairs = stored(_possible(pairs, index, percent, marks), "possible-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(_sets(with_ids(docs, ids), words), "shingle-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x"))
@@ -239,7 +265,7 @@ def _across(postings: DataFrame, near: DataFrame, index: DataFrame, percent: int
     mixed = keys.groupBy("main", "rows", "first", "top", "code_high", "code_low").agg(F.min("key").alias("key"))
     placed = stored(placed.join(mixed.select("key", "main"), "key").where("doc_id != hub"), "placed-keys")
     held = postings.groupBy("doc_id").agg(F.count("*").alias("held"))
-    facts = index.select("doc_id", F.col("n_shingles").alias("n"), "last", "brief").distinct()
+    facts = index.select("doc_id", F.col("n_shingles").alias("n"), "last", "brief").repartition("doc_id").distinct()
     by_key = Window.partitionBy("doc_id").orderBy("key")
     first = (placed.select("doc_id", "key", F.row_number().over(by_key).alias("place")).where(F.col("place") <= _FIRST)
              .groupBy("doc_id").agg(F.collect_list("key").alias("first")))
@@ -270,7 +296,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     index = stored(_index(docs, words, percent), "shingle-index")
     alike = index.where("n_shingles > 0 and doc_id is not null").groupBy("same_set").agg(F.min("doc_id").alias("first"))
     alike = stored(alike, "equal-sets")
-    distinct = index.select("doc_id", "rare", "others").join(alike.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    # The ids of copies are few and short; long lists of keys stay where they are.
+    copies = (index.where("n_shingles > 0 and doc_id is not null").select("doc_id")
+              .join(alike.select(F.col("first").alias("doc_id")), "doc_id", "left_anti").distinct())
+    distinct = (index.where("doc_id is not null").select("doc_id", "rare", "others")
+                .join(small(stored(copies, "copies")), "doc_id", "left_anti"))
     postings = stored(_shared_keys(distinct), "shared-keys")
 
     stars = postings.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
