@@ -250,6 +250,27 @@ def test_losses_count_every_run_of_characters(spark, monkeypatch, shared):
             assert [found[i].target_loss, found[i].background_loss] == pytest.approx([target, background], rel=1e-9)
 
 
+@pytest.mark.parametrize("chunk", [7, 1 << 15])
+def test_runs_of_many_texts_are_tallied_at_once(monkeypatch, chunk):
+    """Made-up texts, in one piece or cut into chunks, keep counts of their own; all their hashes are found again."""
+    monkeypatch.setattr(lm_scoring, "_CHUNK", chunk)
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("ab\n", k=n)) for n in (60, 1, 5, 33)] + [None, "", "abab"]
+    place, run, context, letter, *times = lm_scoring.tally(texts)
+    for i, text in enumerate(texts):
+        runs = Counter(("\n" * 4 + (text or ""))[at:at + 5] for at in range(len(text or "")))
+        contexts, letters = Counter(), Counter()
+        for r, n in runs.items():
+            contexts[r[:4]] += n
+            letters[r[4]] += n
+        wanted = sorted((ord(r[4]), n, contexts[r[:4]], letters[r[4]]) for r, n in runs.items())
+        assert sorted(zip(*(x[place == i].tolist() for x in (letter, *times)))) == wanted
+    grams = np.unique(np.concatenate([run, context, letter]))
+    starts = lm_scoring._directory(grams)
+    assert (grams[lm_scoring._places(grams, starts, run)] == run).all()
+    assert lm_scoring._places(grams[grams != run[0]], lm_scoring._directory(grams[grams != run[0]]), run[:1])[0] == -1
+
+
 def test_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(300, 16))
