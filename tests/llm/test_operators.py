@@ -53,6 +53,29 @@ def test_similar_documents_match_all_pairs(documents):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_edits_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    """Made-up edits of a text, some too far from all others; the smallest id is such an edit."""
+    rng = random.Random(12)
+    base, rows = words(rng, 150), []
+    for i in range(240):
+        copy = list(base)
+        for at in range(3, 3 + 12 * (0 if i == 120 else 7 if i % 3 == 0 else 4), 12):
+            copy[at + rng.randrange(6)] = f"edit{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    compared, linked = [], jaccard_join._linked
+
+    def counted(pairs, *rest):
+        pairs = pairs.localCheckpoint()
+        compared.append(pairs.count())
+        return linked(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_linked", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs).collect()}
+    assert found == {i: i if i % 3 == 0 and i != 120 else 1 for i in range(240)}
+    assert sum(compared) < 5 * 240
+
+
 def test_large_sets_are_told_apart_by_bitmaps_that_grow_with_them(spark):
     """Made-up texts of 3,000 words: one and a near copy, half of it with other words, and a longer text."""
     rng = random.Random(8)

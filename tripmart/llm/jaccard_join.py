@@ -14,8 +14,13 @@ of their union.  Candidates come from a prefix index:
   with the square of the length.
 * Every key's documents are first compared with the key's smallest document.
   Only keys whose documents then lie in different components are compared
-  further, across those components.  Groups of copies thus cost one comparison
+  further: first with the document that has the smallest share of shingles of
+  its own, most likely the text that the others are edits of, then across the
+  components that are left.  Groups of copies thus cost two comparisons
   per document, and no pair is left unchecked that could join two components.
+* Shingles that a document shares with none of those left bound what it can have
+  in common with any of them.  Edits too far from all others leave by that bound,
+  before any pairs are made.
 
 Pairs are first held against small bitmaps of both sets, which bound the size of
 their intersection from above, then, if both sets are large, against bitmaps
@@ -240,7 +245,40 @@ def _linked(pairs: DataFrame, docs: DataFrame, index: DataFrame, words: int, per
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
-def _across(postings: DataFrame, near: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+def _mixed(postings: DataFrame, near: DataFrame) -> DataFrame:
+    """``postings`` with the component of every document, for keys of several components."""
+    placed = (postings.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(keys.where("low < high").select("key"), "key")
+
+
+def _common(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``(doc_id, n, common)`` for the distinct ``ids``: a document's shingles, and at most how many any other of them has too."""
+    sets = stored(_sets(with_ids(docs, ids), words), "open-sets")
+    own = (sets.select("doc_id", F.explode("tokens").alias("token")).groupBy("token")
+           .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
+           .groupBy("doc_id").agg(F.count("*").alias("own")))
+    # An id with several texts has no single set, so nothing is taken off for it.
+    single = sets.groupBy("doc_id").agg(F.count("*").alias("texts"), F.max(F.size("tokens")).alias("n"))
+    return single.join(own, "doc_id", "left").select(
+        "doc_id", "n", (F.col("n") - F.when(F.col("texts") == 1, F.coalesce("own", F.lit(0))).otherwise(0)).alias("common"))
+
+
+def _able(mixed: DataFrame, percent: int) -> DataFrame:
+    """Rows of documents that have enough in common with others to be similar to the smallest set under their key."""
+    least = mixed.groupBy("key").agg(F.min("n").alias("least"))
+    return mixed.join(least, "key").where(f"{100 + percent} * common >= {percent} * (n + least)").drop("least")
+
+
+def _central(able: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of each key's document with the smallest share of shingles of its own and those of other components."""
+    centre = able.groupBy("key").agg(F.min(F.struct((1 - F.col("common") / F.col("n")).alias("own"), "doc_id", "component")).alias("centre"))
+    return (able.join(centre, "key").where("component != centre.component")
+            .select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+
+
+def _across(able: DataFrame, postings: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of different components that share a key and can still be similar enough.
 
     Of two long documents, look at the one whose prefix ends first: what it
@@ -253,17 +291,15 @@ def _across(postings: DataFrame, near: DataFrame, index: DataFrame, percent: int
     yields all their pairs.  Near copies still share many keys: every document carries its
     ``_FIRST`` smallest ones, and a key is passed over if a smaller one there yields the pair.
     """
-    placed = (postings.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
     code = F.xxhash64("doc_id")
-    keys = (placed.groupBy("key").agg(
+    keys = (able.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
-        F.max(F.when(F.expr("doc_id = hub"), F.col("component"))).alias("main"),
+        F.min(F.struct((1 - F.col("common") / F.col("n")).alias("own"), "doc_id", "component"))["component"].alias("main"),
         F.count("*").alias("rows"), F.min("hub").alias("first"), F.max("doc_id").alias("top"),
         F.sum(F.shiftrightunsigned(code, 32)).alias("code_high"),
         F.sum(code.bitwiseAND(F.lit(0xFFFFFFFF))).alias("code_low")).where("low < high"))
     mixed = keys.groupBy("main", "rows", "first", "top", "code_high", "code_low").agg(F.min("key").alias("key"))
-    placed = stored(placed.join(mixed.select("key", "main"), "key").where("doc_id != hub"), "placed-keys")
+    placed = stored(able.drop("n").join(mixed.select("key", "main"), "key").where("doc_id != hub"), "placed-keys")
     held = postings.groupBy("doc_id").agg(F.count("*").alias("held"))
     facts = index.select("doc_id", F.col("n_shingles").alias("n"), "last", "brief").repartition("doc_id").distinct()
     by_key = Window.partitionBy("doc_id").orderBy("key")
@@ -271,14 +307,15 @@ def _across(postings: DataFrame, near: DataFrame, index: DataFrame, percent: int
              .groupBy("doc_id").agg(F.collect_list("key").alias("first")))
     placed = stored(placed.join(held, "doc_id").join(first, "doc_id").join(facts, "doc_id"), "mixed-keys")
     apart = placed.where("component != main").select(
-        "key", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "last", "held", "component", "brief", "first")))
+        "key", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "common", "last", "held", "component", "brief", "first")))
     least = f"ceil({percent} * (n + n_b) / {100 + percent}) - ceil({percent} * {{n}} / 100) + 1"
     enough = (f"n <= {_LONG} or n_b <= {_LONG} or (last <= last_b and held >= {least.format(n='n')})"
               f" or (last_b <= last and held_b >= {least.format(n='n_b')})")
     return (placed.join(apart, "key")
             .where("component != component_b and (component = main or doc_id < doc_id_b)")
-            .where("not exists(first, k -> k < key and array_contains(first_b, k))")
+            .where(f"{100 + percent} * least(common, common_b) >= {percent} * (n + n_b)")
             .where(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)").where(enough)
+            .where("not exists(first, k -> k < key and array_contains(first_b, k))")
             .where(F.coalesce(_room(F.col("n"), F.col("brief"), F.col("n_b"), F.col("brief_b"), percent), F.lit(True)))
             .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct())
 
@@ -306,8 +343,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stars = postings.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     near = components(_linked(stars, docs, index, words, percent))
 
+    mixed = stored(_mixed(postings, near), "open-keys")
+    common = stored(_common(docs, mixed.select("doc_id").distinct(), words), "common-shingles")
+    able = stored(_able(joined_small(mixed, common, "doc_id"), percent), "able-keys")
+    stars = near.select(F.col("component").alias("a"), F.col("node").alias("b"))
+    near = components(stars.union(_linked(_central(able), docs, index, words, percent)))
+
+    able = able.drop("component").join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    able = stored(able.withColumn("component", F.coalesce("component", "doc_id")), "able-keys")
     links = near.select(F.col("component").alias("a"), F.col("node").alias("b")).union(
-        _linked(_across(postings, near, index, percent), docs, index, words, percent))
+        _linked(_across(able, postings, index, percent), docs, index, words, percent))
     reached = components(links).select(F.col("node").alias("first"), F.col("component"))
     named = alike.join(reached, "first", "left").select("same_set", F.coalesce("component", "first").alias("component"))
     return (index.select("doc_id", "n_shingles", "same_set").join(named, "same_set", "left")
