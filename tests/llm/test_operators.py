@@ -40,7 +40,9 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, key string").repartition(3), dict(enumerate(texts))
 
 
-def test_similar_documents_match_all_pairs(documents):
+@pytest.mark.parametrize("crowd", [64, 8, 1])
+def test_similar_documents_match_all_pairs(documents, monkeypatch, crowd):
+    monkeypatch.setattr(jaccard_join, "_CROWD", crowd)
     docs, texts = documents
     sets = {i: (lambda w: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set())(
         re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())) for i, t in texts.items()}
@@ -76,6 +78,23 @@ def test_edits_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
     assert sum(compared) < 5 * 240
 
 
+def test_only_crowded_keys_have_their_shingles_shared_out(spark, monkeypatch):
+    """Made-up texts with two beginnings, one of three texts and one of eighty, and ends too long for near copies."""
+    rng = random.Random(21)
+    few, many = words(rng, 160), words(rng, 160)
+    rows = [(i, " ".join((few if i < 3 else many) + [f"end{i}x{k}" for k in range(40)])) for i in range(83)]
+    shared, bound = [], jaccard_join._common
+
+    def noted(docs, ids, size):
+        shared.extend(r.doc_id for r in ids.collect())
+        return bound(docs, ids, size)
+
+    monkeypatch.setattr(jaccard_join, "_common", noted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(r.doc_id == r.component_id for r in jaccard_join.similar_documents(docs).collect())
+    assert sorted(shared) == list(range(3, 83))
+
+
 def test_large_sets_are_told_apart_by_bitmaps_that_grow_with_them(spark):
     """Made-up texts of 3,000 words: one and a near copy, half of it with other words, and a longer text."""
     rng = random.Random(8)

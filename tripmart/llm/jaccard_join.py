@@ -14,13 +14,14 @@ of their union.  Candidates come from a prefix index:
   with the square of the length.
 * Every key's documents are first compared with the key's smallest document.
   Only keys whose documents then lie in different components are compared
-  further: first with the document that has the smallest share of shingles of
-  its own, most likely the text that the others are edits of, then across the
-  components that are left.  Groups of copies thus cost two comparisons
-  per document, and no pair is left unchecked that could join two components.
-* Shingles that a document shares with none of those left bound what it can have
-  in common with any of them.  Edits too far from all others leave by that bound,
-  before any pairs are made.
+  further, across the components that are left, so no pair is left unchecked
+  that could join two components.
+* Keys that still have many documents then are first compared with the document
+  that has the smallest share of shingles of its own, most likely the text that
+  the others are edits of.  Groups of copies thus cost two comparisons per document.
+* Shingles that a document shares with no other one under such keys bound what it
+  can have in common with any of them.  Edits too far from all others leave by
+  that bound, before any pairs are made.
 
 Pairs are first held against small bitmaps of both sets, which bound the size of
 their intersection from above, then, if both sets are large, against bitmaps
@@ -47,6 +48,7 @@ _BLOCKS = 64
 _TASKS = 256  # counts of so many tasks are added up at once
 _LONG = 64  # sets above this size index single shingles only
 _FIRST = 8
+_CROWD = 64  # documents under a key; with fewer, comparing them all costs less than sharing out all their shingles
 _MARK_BITS = 2048
 _BRIEF_BITS = 1024
 _BRIEF = 1024  # sets up to this size carry a smaller bitmap along with their keys, larger ones have a wide one
@@ -246,11 +248,12 @@ def _linked(pairs: DataFrame, docs: DataFrame, index: DataFrame, words: int, per
 
 
 def _mixed(postings: DataFrame, near: DataFrame) -> DataFrame:
-    """``postings`` with the component of every document, for keys of several components."""
+    """``postings`` with the component of every document, for keys of several components; ``crowded`` if they have many documents."""
     placed = (postings.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(keys.where("low < high").select("key"), "key")
+    keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                     (F.count("*") > _CROWD).alias("crowded"))
+    return placed.join(keys.where("low < high").select("key", "crowded"), "key")
 
 
 def _common(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
@@ -281,6 +284,8 @@ def _central(able: DataFrame) -> DataFrame:
 def _across(able: DataFrame, postings: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of different components that share a key and can still be similar enough.
 
+    ``common`` is null under keys of few documents.
+
     Of two long documents, look at the one whose prefix ends first: what it
     shares with the other one there is among its shared keys, and two similar
     sets must share more of them the closer their sizes are.  Shorter
@@ -313,7 +318,7 @@ def _across(able: DataFrame, postings: DataFrame, index: DataFrame, percent: int
               f" or (last_b <= last and held_b >= {least.format(n='n_b')})")
     return (placed.join(apart, "key")
             .where("component != component_b and (component = main or doc_id < doc_id_b)")
-            .where(f"{100 + percent} * least(common, common_b) >= {percent} * (n + n_b)")
+            .where(f"common is null or {100 + percent} * least(common, common_b) >= {percent} * (n + n_b)")
             .where(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)").where(enough)
             .where("not exists(first, k -> k < key and array_contains(first_b, k))")
             .where(F.coalesce(_room(F.col("n"), F.col("brief"), F.col("n_b"), F.col("brief_b"), percent), F.lit(True)))
@@ -344,11 +349,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     near = components(_linked(stars, docs, index, words, percent))
 
     mixed = stored(_mixed(postings, near), "open-keys")
-    common = stored(_common(docs, mixed.select("doc_id").distinct(), words), "common-shingles")
-    able = stored(_able(joined_small(mixed, common, "doc_id"), percent), "able-keys")
+    crowded = mixed.where("crowded")
+    common = stored(_common(docs, crowded.select("doc_id").distinct(), words), "common-shingles")
+    able = stored(_able(joined_small(crowded, common, "doc_id"), percent), "able-keys")
     stars = near.select(F.col("component").alias("a"), F.col("node").alias("b"))
     near = components(stars.union(_linked(_central(able), docs, index, words, percent)))
 
+    able = able.unionByName(mixed.where("not crowded"), allowMissingColumns=True)
     able = able.drop("component").join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     able = stored(able.withColumn("component", F.coalesce("component", "doc_id")), "able-keys")
     links = near.select(F.col("component").alias("a"), F.col("node").alias("b")).union(
