@@ -46,6 +46,21 @@ def test_ids_of_a_load_follow_those_before(spark, tmp_dir):
     assert sorted(after.values()) == list(range(8)) and before.items() <= after.items()
 
 
+def test_a_load_computes_its_trips_once(spark, tmp_dir):
+    """A load without trips takes no ids; equal trips and trips without values get ids like all others."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+    for rows, ids in (([], 0), ([("a", 1, 2.0)] * 30 + [("a", None, None)] * 10, 40), ([], 40), ([("b", 1, 1.0)], 41)):
+        computed.value = 0
+        loads.load_fact(silver(spark, rows).mapInArrow(counted, SILVER_SCHEMA), files(spark, "b" if ids == 41 else "a" if rows else "none"), tmp_dir)
+        assert computed.value == len(rows)
+        assert sorted(r.trip_id for r in loads.read_loaded(spark, tmp_dir, loads.FACT).collect()) == list(range(ids))
+
+
 def test_a_stopped_refresh_leaves_the_published_tables(spark, tmp_dir):
     def write(rows, stop=False):
         def tables(folder):
